@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.operators import prepare, star, views
+from wellspark.operators import executive, prepare, star, views
 from wellspark.plans import store
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
@@ -105,3 +105,61 @@ def file_batch_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.report_revisions(prepared_lines(spark, source_dir))
+
+
+def gor_class_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.gor_class_mix(views.company_yearly_gor(fact(spark, source_dir)))
+
+
+def _yearly_water_cut(f: DataFrame) -> DataFrame:
+    return views.basin_yearly_water_cut(views.well_monthly_water_cut(f))
+
+
+def water_cut_yearly_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.water_cut_yearly_change(_yearly_water_cut(fact(spark, source_dir)))
+
+
+def latest_month_oil(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.latest_month_oil(fact(spark, source_dir))
+
+
+def latest_month_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.latest_month_uptime(views.company_field_monthly_uptime(fact(spark, source_dir)))
+
+
+def company_uptime_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.company_uptime_heatmap(views.company_field_monthly_uptime(fact(spark, source_dir)))
+
+
+def top_water_cut_basins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.top_water_cut_basins(_yearly_water_cut(fact(spark, source_dir)))
+
+
+def _report_frames(f: DataFrame) -> dict[str, DataFrame]:
+    pareto = views.basin_well_pareto(f)
+    return {
+        "basin_yearly_oil_per_well": views.basin_yearly_oil_per_well(f),
+        "company_field_monthly_uptime": views.company_field_monthly_uptime(f),
+        "secondary_recovery_monthly": views.secondary_recovery_monthly(f),
+        "basin_yearly_water_cut": _yearly_water_cut(f),
+        "company_yearly_gor": views.company_yearly_gor(f),
+        "basin_well_pareto": pareto,
+        "basin_pareto_summary": views.basin_pareto_summary(pareto),
+    }
+
+
+def view_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.view_row_counts(_report_frames(fact(spark, source_dir)))
+
+
+def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    frames = _report_frames(fact(spark, source_dir))
+    return executive.executive_insights(
+        frames["basin_yearly_oil_per_well"], frames["company_field_monthly_uptime"],
+        executive.water_cut_yearly_change(frames["basin_yearly_water_cut"]),
+        executive.gor_class_mix(frames["company_yearly_gor"]), frames["basin_pareto_summary"],
+    )
+
+
+def pareto_chart_basin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return executive.pareto_chart_basin(views.basin_well_pareto(fact(spark, source_dir)))
