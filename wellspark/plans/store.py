@@ -81,3 +81,10 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
             fs, p = _hadoop_fs(spark, tmp)
             fs.delete(p, True)  # another run published the same table first
     return spark.read.parquet(path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote in the same run (staging output)."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
