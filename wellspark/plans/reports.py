@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.operators import executive, prepare, star, views
+from wellspark.operators import executive, prepare, quality, star, views
 from wellspark.plans import store
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
@@ -163,3 +163,11 @@ def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pareto_chart_basin(spark: SparkSession, source_dir: str) -> DataFrame:
     return executive.pareto_chart_basin(views.basin_well_pareto(fact(spark, source_dir)))
+
+
+def dq_negative_oil(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.negative_oil(prepare_reports(spark, source_dir))
+
+
+def dq_duplicate_well_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_well_months(prepare_reports(spark, source_dir))
