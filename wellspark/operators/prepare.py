@@ -61,8 +61,12 @@ def dated(lines: DataFrame) -> DataFrame:
 
 def prepare_reports(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed report rows: defaults, normalised companies, derived dates; undated lines dropped."""
-    lines = dated(prepare_lines(raw, aliases))
-    return lines.select(
+    return typed_report_rows(prepare_lines(raw, aliases))
+
+
+def typed_report_rows(lines: DataFrame) -> DataFrame:
+    """Dated prepared lines with the measures as double."""
+    return dated(lines).select(
         "source_file", "file_year", "fecha", "nombre_empresa", "cuenca", "provincia", "yacimiento",
         "nombre_pozo", "tipo_reservorio", "profundidad",
         *[F.col(m).cast("double").alias(m) for m in MEASURES],

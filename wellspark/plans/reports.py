@@ -15,8 +15,21 @@ from wellspark.plans import store
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
 
+def _inputs(source_dir: str) -> list[str]:
+    return [table_path(source_dir, "well_reports"), table_path(source_dir, "company_aliases")]
+
+
 def prepared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.prepare_lines(read_reports(spark, source_dir), read_aliases(spark, source_dir))
+    """Typed report lines (exact decimal measures), parsed once per input state and written.
+
+    Parsing the raw text is the costliest step of every job; the typed lines are
+    written to the shared folder so the fact, the per-file batches, the quality
+    reports and the export all read them instead of parsing again.
+    """
+    return store.materialized(
+        spark, "prepared_lines", _inputs(source_dir),
+        lambda: prepare.prepare_lines(read_reports(spark, source_dir), read_aliases(spark, source_dir)),
+    )
 
 
 def fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,9 +38,8 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     Written once per input state to the shared folder and read back, so every
     report over the same input reuses it.
     """
-    inputs = [table_path(source_dir, "well_reports"), table_path(source_dir, "company_aliases")]
     return store.materialized(
-        spark, "fact_natural", inputs,
+        spark, "fact_natural", _inputs(source_dir),
         lambda: star.resolve_fact(prepared_lines(spark, source_dir)).drop("file_year"),
     )
 
@@ -84,7 +96,7 @@ def well_monthly_boe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepare_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.prepare_reports(read_reports(spark, source_dir), read_aliases(spark, source_dir))
+    return prepare.typed_report_rows(prepared_lines(spark, source_dir))
 
 
 def normalize_company_names(spark: SparkSession, source_dir: str) -> DataFrame:
