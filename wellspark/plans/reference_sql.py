@@ -1,0 +1,292 @@
+"""Independent SQL statements of what several jobs return (DuckDB dialect).
+
+Each constant states a query's result in plain SQL over the input tables
+(registered as views named after the tables).  The tests run them in DuckDB and
+compare with the Spark jobs of ``plans``; they are a check, not a code path.
+"""
+
+from __future__ import annotations
+
+# White-space characters stripped at both ends: blank, tab, line feed, carriage return, form feed, vertical tab.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+_NUMBER = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*'"
+
+
+def _parse(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, {_NUMBER}) THEN TRY_CAST(trim({col}, {_WS}) AS DECIMAL(38,12)) END)"
+
+
+def _text(col: str, default: str) -> str:
+    return f"coalesce(nullif(trim({col}, {_WS}), ''), '{default}')"
+
+
+_DATE_PARTS = f"""
+  SELECT r.*,
+    CASE WHEN regexp_full_match(anio, '\\s*[0-9]+\\s*') THEN TRY_CAST(trim(anio, {_WS}) AS INTEGER) END AS _y,
+    CASE WHEN regexp_full_match(mes, '\\s*[0-9]+\\s*') THEN TRY_CAST(trim(mes, {_WS}) AS INTEGER) END AS _m,
+    trim(fecha, {_WS}) AS _t
+  FROM well_reports r"""
+
+_DATED = f"""
+  SELECT *,
+    CASE WHEN regexp_full_match(_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(_t AS DOUBLE) END AS _num
+  FROM ({_DATE_PARTS})"""
+
+_DERIVED = f"""
+  SELECT *,
+    CASE
+      WHEN _y BETWEEN 1900 AND 2100 AND _m BETWEEN 1 AND 12 THEN make_date(_y, _m, 1)
+      WHEN _num BETWEEN 190001 AND 210012 THEN
+        CASE WHEN CAST(round(_num) AS INTEGER) // 100 BETWEEN 1900 AND 2100
+              AND CAST(round(_num) AS INTEGER) % 100 BETWEEN 1 AND 12
+             THEN make_date(CAST(round(_num) AS INTEGER) // 100, CAST(round(_num) AS INTEGER) % 100, 1) END
+      WHEN regexp_full_match(_t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(TRY_STRPTIME(_t, '%d/%m/%Y') AS DATE)
+      WHEN regexp_full_match(_t, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN CAST(TRY_STRPTIME(_t, '%Y-%m-%d') AS DATE)
+    END AS fecha_derivada
+  FROM ({_DATED})"""
+
+_COMPANY_KEY = (f"trim(replace(replace(upper(trim(empresa, {_WS})), '.', ''), '  ', ' '), {_WS})")
+
+# Prepared lines with exact decimal measures; undated lines kept (column fecha may be null).
+_LINES = f"""
+  SELECT source_file,
+    TRY_CAST(regexp_extract(source_file, '(20[1-2][0-9])', 1) AS INTEGER) AS file_year,
+    fecha_derivada AS fecha,
+    CASE WHEN coalesce(a.canonical, d._ck) IS NULL OR coalesce(a.canonical, d._ck) = '' THEN 'NO INFORMADA'
+         ELSE coalesce(a.canonical, d._ck) END AS nombre_empresa,
+    {_text('cuenca', 'NO INFORMADA')} AS cuenca,
+    {_text('provincia', 'NO INFORMADA')} AS provincia,
+    {_text('yacimiento', 'NO INFORMADO')} AS yacimiento,
+    {_text('pozo', 'POZO_DESCONOCIDO')} AS nombre_pozo,
+    {_text('tipo_reservorio', 'NO INFORMADO')} AS tipo_reservorio,
+    CAST(round({_parse('profundidad')}, 2) AS DECIMAL(12,2)) AS profundidad,
+    coalesce({_parse('prod_pet')}, 0) AS prod_pet, coalesce({_parse('prod_gas')}, 0) AS prod_gas,
+    coalesce({_parse('prod_agua')}, 0) AS prod_agua, coalesce({_parse('iny_pet')}, 0) AS iny_pet,
+    coalesce({_parse('iny_gas')}, 0) AS iny_gas, coalesce({_parse('iny_agua')}, 0) AS iny_agua,
+    coalesce({_parse('tef')}, 0) AS tef
+  FROM (SELECT *, {_COMPANY_KEY} AS _ck FROM ({_DERIVED})) d
+  LEFT JOIN company_aliases a ON a.alias = d._ck"""
+
+_GRAIN = "fecha, nombre_empresa, cuenca, provincia, yacimiento, nombre_pozo, tipo_reservorio, profundidad"
+_MEASURES = ["prod_pet", "prod_gas", "prod_agua", "iny_pet", "iny_gas", "iny_agua", "tef"]
+_ROUNDED = ", ".join(f"CAST(round({m}, 4) AS DECIMAL(18,4)) AS {m}" for m in _MEASURES)
+_SUMS = ", ".join(f"sum({m}) AS {m}" for m in _MEASURES)
+
+_FACT = f"""
+  SELECT {_GRAIN}, {_ROUNDED} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_GRAIN} ORDER BY file_year, source_file) AS _rn
+    FROM (SELECT source_file, file_year, {_GRAIN}, {_SUMS}
+          FROM ({_LINES}) WHERE fecha IS NOT NULL AND file_year BETWEEN 2015 AND 2026
+          GROUP BY source_file, file_year, {_GRAIN})
+  ) WHERE _rn = 1"""
+
+_F = f"(SELECT * FROM ({_FACT}) WHERE fecha >= DATE '2015-01-01' AND fecha < DATE '2027-01-01')"
+_WELL = "row(nombre_pozo, tipo_reservorio, profundidad)"
+
+PREPARED_REPORTS = f"""
+SELECT source_file, file_year, fecha, nombre_empresa, cuenca, provincia, yacimiento, nombre_pozo, tipo_reservorio,
+  profundidad, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in _MEASURES)}
+FROM ({_LINES}) WHERE fecha IS NOT NULL"""
+
+NORMALIZED_COMPANY_NAMES = f"""
+SELECT DISTINCT empresa AS empresa_raw,
+  CASE WHEN coalesce(a.canonical, k._ck) IS NULL OR coalesce(a.canonical, k._ck) = '' THEN 'NO INFORMADA'
+       ELSE coalesce(a.canonical, k._ck) END AS nombre_empresa
+FROM (SELECT DISTINCT empresa, {_COMPANY_KEY} AS _ck FROM well_reports WHERE empresa IS NOT NULL) k
+LEFT JOIN company_aliases a ON a.alias = k._ck"""
+
+DERIVED_REPORT_DATES = f"SELECT DISTINCT anio, mes, fecha, fecha_derivada FROM ({_DERIVED})"
+
+FILE_BATCHES = f"""
+SELECT source_file, {_GRAIN}, {_ROUNDED}, n_lines FROM (
+  SELECT source_file, {_GRAIN}, {_SUMS}, count(*) AS n_lines
+  FROM ({_LINES}) WHERE fecha IS NOT NULL GROUP BY source_file, {_GRAIN})"""
+
+RESOLVED_FACT = _FACT
+
+BASIN_YEARLY_OIL_PER_WELL = f"""
+SELECT CAST(year(fecha) AS INTEGER) AS anio, cuenca, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_acum,
+  count(DISTINCT CASE WHEN prod_pet > 0 OR prod_gas > 0 OR tef > 0 THEN {_WELL} END) AS pozos_activos,
+  CAST(sum(prod_pet) AS DOUBLE) / nullif(count(DISTINCT CASE WHEN prod_pet > 0 OR prod_gas > 0 OR tef > 0
+                                                       THEN {_WELL} END), 0) AS ratio_rentabilidad
+FROM {_F} GROUP BY 1, 2"""
+
+COMPANY_FIELD_MONTHLY_UPTIME = f"""
+SELECT anio, mes, nombre_empresa, yacimiento, tef_total, pozos_reportando, dias_del_mes,
+  least(100.0 * CAST(tef_total AS DOUBLE) / (dias_del_mes * pozos_reportando), 100.0) AS uptime_pct
+FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS mes, nombre_empresa, yacimiento,
+        CAST(sum(tef) AS DECIMAL(28,4)) AS tef_total, count(DISTINCT {_WELL}) AS pozos_reportando,
+        CAST(day(last_day(min(fecha))) AS INTEGER) AS dias_del_mes
+      FROM {_F} GROUP BY 1, 2, 3, 4)"""
+
+SECONDARY_RECOVERY_MONTHLY = f"""
+SELECT * , CAST(iny_agua_total AS DOUBLE) / nullif(CAST(prod_pet_total AS DOUBLE), 0) AS ratio_inyeccion_vs_petroleo
+FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS mes, cuenca, yacimiento,
+        CAST(sum(iny_agua) AS DECIMAL(28,4)) AS iny_agua_total, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_total
+      FROM {_F} GROUP BY 1, 2, 3, 4)
+WHERE iny_agua_total > 0"""
+
+WELL_MONTHLY_WATER_CUT = f"""
+SELECT *, 100.0 * CAST(prod_agua_total AS DOUBLE)
+          / nullif(CAST(prod_agua_total AS DOUBLE) + CAST(prod_pet_total AS DOUBLE), 0) AS water_cut_pct
+FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS mes,
+        nombre_pozo, tipo_reservorio, profundidad, cuenca, yacimiento,
+        CAST(sum(prod_agua) AS DECIMAL(28,4)) AS prod_agua_total, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_total
+      FROM {_F} GROUP BY 1, 2, 3, 4, 5, 6, 7)"""
+
+COMPANY_YEARLY_GOR = f"""
+SELECT anio, nombre_empresa, prod_gas_total, prod_pet_total, gor,
+  CASE WHEN gor IS NULL AND prod_gas_total > 0 THEN 'Gas-oriented'
+       WHEN gor IS NULL THEN 'No production'
+       WHEN (prod_pet_total > 0 AND prod_gas_total >= prod_pet_total)
+         OR (prod_pet_total < 0 AND prod_gas_total <= prod_pet_total) THEN 'Gas-oriented'
+       ELSE 'Oil-oriented' END AS orientacion
+FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, nombre_empresa,
+        CAST(sum(prod_gas) AS DECIMAL(28,4)) AS prod_gas_total, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_total,
+        CAST(sum(prod_gas) AS DOUBLE) / nullif(CAST(sum(prod_pet) AS DOUBLE), 0) AS gor
+      FROM {_F} GROUP BY 1, 2)"""
+
+BASIN_WELL_PARETO = f"""
+SELECT cuenca, nombre_pozo, tipo_reservorio, profundidad, prod_pet_total_pozo, orden_pozo, total_pozos_cuenca,
+  prod_total_cuenca, prod_acumulada,
+  100.0 * orden_pozo / total_pozos_cuenca AS pct_pozos,
+  100.0 * CAST(prod_acumulada AS DOUBLE) / nullif(CAST(prod_total_cuenca AS DOUBLE), 0) AS pct_prod_acumulada,
+  orden_pozo * 5 <= total_pozos_cuenca AS es_top_20_pct_pozos,
+  CASE WHEN prod_total_cuenca <> 0 THEN prod_acumulada * 5 <= prod_total_cuenca * 4 END AS dentro_80_pct_produccion
+FROM (
+  SELECT *,
+    row_number() OVER w AS orden_pozo,
+    count(*) OVER (PARTITION BY cuenca) AS total_pozos_cuenca,
+    CAST(sum(prod_pet_total_pozo) OVER (PARTITION BY cuenca) AS DECIMAL(28,4)) AS prod_total_cuenca,
+    CAST(sum(prod_pet_total_pozo) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,4))
+      AS prod_acumulada
+  FROM (SELECT cuenca, nombre_pozo, tipo_reservorio, profundidad,
+          CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_total_pozo
+        FROM {_F} GROUP BY 1, 2, 3, 4)
+  WINDOW w AS (PARTITION BY cuenca ORDER BY prod_pet_total_pozo DESC, nombre_pozo, tipo_reservorio,
+               profundidad NULLS FIRST))"""
+
+BASIN_PARETO_SUMMARY = f"""
+SELECT cuenca, count(*) FILTER (WHERE es_top_20_pct_pozos) AS pozos_top_20_pct, count(*) AS pozos_totales,
+  CAST(sum(prod_pet_total_pozo) FILTER (WHERE es_top_20_pct_pozos) AS DECIMAL(28,4)) AS prod_pet_top_20_pct,
+  CAST(sum(prod_pet_total_pozo) AS DECIMAL(28,4)) AS prod_pet_total,
+  100.0 * CAST(sum(prod_pet_total_pozo) FILTER (WHERE es_top_20_pct_pozos) AS DOUBLE)
+    / nullif(CAST(sum(prod_pet_total_pozo) AS DOUBLE), 0) AS pct_prod_top_20_pozos
+FROM ({BASIN_WELL_PARETO}) GROUP BY cuenca"""
+
+BASIN_MONTHLY_WATER_CUT = f"""
+SELECT anio, mes, cuenca, avg(water_cut_pct) AS water_cut_promedio FROM ({WELL_MONTHLY_WATER_CUT}) GROUP BY 1, 2, 3"""
+
+BASIN_YEARLY_WATER_CUT = f"""
+SELECT anio, cuenca, avg(water_cut_pct) AS water_cut_promedio FROM ({WELL_MONTHLY_WATER_CUT})
+WHERE anio BETWEEN 2015 AND 2026 GROUP BY 1, 2"""
+
+WELL_ACTIVITY_SPAN = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, min(fecha) AS primera_fecha, max(fecha) AS ultima_fecha,
+  count(*) AS n_filas, count(DISTINCT fecha) AS n_meses
+FROM ({_FACT}) GROUP BY 1, 2, 3"""
+
+WELL_MONTHLY_BOE = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet,
+  CAST(sum(prod_gas) AS DECIMAL(28,4)) AS prod_gas,
+  CAST(sum(prod_pet) AS DOUBLE) + CAST(sum(prod_gas) AS DOUBLE) / 6.0 AS boe
+FROM ({_FACT}) GROUP BY 1, 2, 3, 4"""
+
+GOR_CLASS_MIX = f"""
+SELECT orientacion, count(DISTINCT nombre_empresa) AS n_empresas FROM ({COMPANY_YEARLY_GOR}) GROUP BY 1"""
+
+LATEST_MONTH_OIL = f"""
+SELECT max(fecha) AS fecha, CAST(sum(prod_pet) AS DECIMAL(28,4)) AS prod_pet_total, count(DISTINCT {_WELL}) AS n_pozos
+FROM ({_FACT}) WHERE fecha = (SELECT max(fecha) FROM ({_FACT}))"""
+
+TOP_WATER_CUT_BASINS = f"""
+SELECT CAST(row_number() OVER (ORDER BY water_cut_pct DESC NULLS LAST, cuenca) AS INTEGER) AS posicion, cuenca,
+  water_cut_pct
+FROM (SELECT cuenca, avg(water_cut_promedio) AS water_cut_pct FROM ({BASIN_YEARLY_WATER_CUT}) GROUP BY 1)
+ORDER BY posicion LIMIT 10"""
+
+NEGATIVE_OIL_ROWS = f"""
+SELECT source_file, fecha, nombre_pozo, prod_pet FROM ({PREPARED_REPORTS}) WHERE prod_pet < 0"""
+
+RECENT_LOAD_RUNS = "SELECT id, records_loaded, status, created_at FROM load_runs ORDER BY id DESC LIMIT 20"
+
+CATALOG_DISCOVERY = r"""
+SELECT anio, arg_max(url, position) AS url FROM (
+  SELECT *, TRY_CAST(regexp_extract(concat_ws(' ', coalesce(name, ''), coalesce(description, ''),
+                                              coalesce(url, ''), coalesce(resource_id, '')),
+                                    '(20[1-2][0-9])', 1) AS INTEGER) AS anio
+  FROM catalog_resources
+  WHERE (lower(coalesce(format, '')) = 'csv' OR contains(lower(coalesce(url, '')), '.csv'))
+    AND contains(lower(concat_ws(' ', coalesce(name, ''), coalesce(description, ''))), 'pozo')
+    AND contains(lower(concat_ws(' ', coalesce(name, ''), coalesce(description, ''))), 'produ')
+    AND url IS NOT NULL)
+WHERE anio BETWEEN 2015 AND 2026 GROUP BY anio"""
+
+_SERIES = f"""
+SELECT nombre_pozo, tipo_reservorio, CAST(profundidad AS DOUBLE) AS profundidad, fecha, target, primera_fecha_pozo,
+  fecha >= DATE '2015-01-01' AND fecha < DATE '2027-01-01' AS in_window
+FROM (SELECT *, min(fecha) OVER (PARTITION BY nombre_pozo, tipo_reservorio, profundidad) AS primera_fecha_pozo
+      FROM (SELECT nombre_pozo, tipo_reservorio, profundidad, fecha, CAST(sum(prod_pet) AS DOUBLE) AS target
+            FROM ({_FACT}) GROUP BY 1, 2, 3, 4))
+WHERE fecha >= DATE '2014-07-01' AND fecha < DATE '2027-01-01'"""
+
+MONTHLY_WELL_SERIES = _SERIES
+
+WELL_LAG_FEATURES = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha, target,
+  lag(target, 1) OVER w AS target_lag_1, lag(target, 3) OVER w AS target_lag_3, lag(target, 6) OVER w AS target_lag_6
+FROM ({_SERIES})
+WINDOW w AS (PARTITION BY nombre_pozo, tipo_reservorio, profundidad ORDER BY fecha)"""
+
+WELL_ZERO_STREAK = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha,
+  CAST(CASE WHEN coalesce(target, 0) = 0 THEN _rn - coalesce(_last_nz, 0) ELSE 0 END AS INTEGER) AS streak_ceros
+FROM (SELECT *, max(CASE WHEN coalesce(target, 0) <> 0 THEN _rn END)
+                  OVER (PARTITION BY nombre_pozo, tipo_reservorio, profundidad ORDER BY fecha
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _last_nz
+      FROM (SELECT *, row_number() OVER (PARTITION BY nombre_pozo, tipo_reservorio, profundidad ORDER BY fecha) AS _rn
+            FROM ({_SERIES})))"""
+
+WELL_AGE_MONTHS = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha,
+  CAST(12 * (year(fecha) - year(primera_fecha_pozo)) + (month(fecha) - month(primera_fecha_pozo)) AS INTEGER)
+    AS edad_pozo_meses
+FROM ({_SERIES})"""
+
+LAST_TWELVE_MONTHS = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha, target, CAST(orden AS INTEGER) AS orden
+FROM (SELECT *, row_number() OVER (PARTITION BY nombre_pozo, tipo_reservorio, profundidad ORDER BY fecha DESC) AS orden
+      FROM ({_SERIES}) WHERE in_window)
+WHERE orden <= 12"""
+
+# Query name -> SQL, for the queries whose result these statements give exactly.
+BY_QUERY = {
+    "prepare_reports": PREPARED_REPORTS,
+    "normalize_company_names": NORMALIZED_COMPANY_NAMES,
+    "derive_report_dates": DERIVED_REPORT_DATES,
+    "file_batch_aggregate": FILE_BATCHES,
+    "load_star_schema": RESOLVED_FACT,
+    "basin_yearly_oil_per_well": BASIN_YEARLY_OIL_PER_WELL,
+    "company_field_monthly_uptime": COMPANY_FIELD_MONTHLY_UPTIME,
+    "secondary_recovery_monthly": SECONDARY_RECOVERY_MONTHLY,
+    "well_monthly_water_cut": WELL_MONTHLY_WATER_CUT,
+    "company_yearly_gor": COMPANY_YEARLY_GOR,
+    "basin_well_pareto": BASIN_WELL_PARETO,
+    "basin_pareto_summary": BASIN_PARETO_SUMMARY,
+    "basin_monthly_water_cut": BASIN_MONTHLY_WATER_CUT,
+    "basin_yearly_water_cut": BASIN_YEARLY_WATER_CUT,
+    "well_activity_span": WELL_ACTIVITY_SPAN,
+    "well_monthly_boe": WELL_MONTHLY_BOE,
+    "gor_class_mix": GOR_CLASS_MIX,
+    "latest_month_oil": LATEST_MONTH_OIL,
+    "top_water_cut_basins": TOP_WATER_CUT_BASINS,
+    "dq_negative_oil": NEGATIVE_OIL_ROWS,
+    "recent_load_runs": RECENT_LOAD_RUNS,
+    "catalog_discover": CATALOG_DISCOVERY,
+    "monthly_well_series": MONTHLY_WELL_SERIES,
+    "well_lag_features": WELL_LAG_FEATURES,
+    "well_zero_streak": WELL_ZERO_STREAK,
+    "well_age_months": WELL_AGE_MONTHS,
+    "last_twelve_months": LAST_TWELVE_MONTHS,
+}
