@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,9 +88,14 @@ def saved_model(spark: SparkSession, source_dir: str, trees: int = forecast.FINA
 
 def train_decline_forecast(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV_TREES,
                            final_trees: int = forecast.FINAL_TREES) -> DataFrame:
-    """Validate with five expanding folds, fit and save the final model; return fold metrics."""
-    _, metrics = validation(spark, source_dir, cv_trees)
-    saved_model(spark, source_dir, final_trees)
+    """Validate with five expanding folds, fit and save the final model; return fold metrics.
+
+    The final fit does not depend on the validation, so both run at the same time.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        final = pool.submit(saved_model, spark, source_dir, final_trees)
+        _, metrics = validation(spark, source_dir, cv_trees)
+        final.result()
     return metrics
 
 
