@@ -50,7 +50,8 @@ def validation(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV
                parallelism: int = 5) -> tuple[DataFrame, DataFrame]:
     """(out-of-fold predictions, fold metrics), written once per input state and tree count."""
     inputs = _inputs(source_dir)
-    oof_name, metrics_name = f"oof_predictions-{cv_trees}", f"fold_metrics-{cv_trees}"
+    tag = forecast.settings_tag(cv_trees)
+    oof_name, metrics_name = f"oof_predictions-{tag}", f"fold_metrics-{tag}"
     frame = modelling_rows(spark, source_dir)
     f = folds(spark, source_dir)
     def build_oof() -> DataFrame:
@@ -70,7 +71,7 @@ def validation(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV
 
 def model_path(spark: SparkSession, source_dir: str, trees: int) -> str:
     fp = store.input_fingerprint(spark, _inputs(source_dir))
-    return os.path.join(shared_dir(spark), "wellspark", "models", f"decline-{fp}-{trees}")
+    return os.path.join(shared_dir(spark), "wellspark", "models", f"decline-{fp}-{forecast.settings_tag(trees)}")
 
 
 def saved_model(spark: SparkSession, source_dir: str, trees: int = forecast.FINAL_TREES) -> PipelineModel:
@@ -177,7 +178,7 @@ def dashboard_frames(spark: SparkSession, source_dir: str, price: float = rules.
                      ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Inventory scored with the saved model plus the headline KPIs, from one scoring of the wells."""
     f = fact(spark, source_dir)
-    scored = store.materialized(spark, f"scored_latest-{final_trees}", _inputs(source_dir),
+    scored = store.materialized(spark, f"scored_latest-{forecast.settings_tag(final_trees)}", _inputs(source_dir),
                                 lambda: scored_latest(spark, source_dir, final_trees))
     inv = inventory.well_inventory(inventory.inventory_base(f), scored, price, opex)
     kpis = {
