@@ -51,8 +51,12 @@ def monthly_well_series(fact: DataFrame, start: str | None = WINDOW_START, end:
     check_target(measure)
     if first_date not in ("history", "window"):
         raise ValueError("first_date must be 'history' or 'window'")
+    # Depth becomes double before the one shuffle on the well key, so every later
+    # window partitions on exactly the same columns (decimal(12,2) to double is one-to-one).
     per_month = (
-        fact.repartition(*WELL_KEY)
+        fact.select("nombre_pozo", "tipo_reservorio", F.col("profundidad").cast("double").alias("profundidad"),
+                    "fecha", measure)
+        .repartition(*WELL_KEY)
         .groupBy(*WELL_KEY, "fecha")
         .agg(F.sum(measure).cast("double").alias("target"))
     )
@@ -69,7 +73,7 @@ def monthly_well_series(fact: DataFrame, start: str | None = WINDOW_START, end:
     if first_date == "window":
         kept = kept.withColumn("primera_fecha_pozo", F.min("fecha").over(per_well))
     return kept.select(
-        "nombre_pozo", "tipo_reservorio", F.col("profundidad").cast("double").alias("profundidad"),
+        "nombre_pozo", "tipo_reservorio", "profundidad",
         "fecha", "target", "primera_fecha_pozo", in_window.alias("in_window"),
     )
 
