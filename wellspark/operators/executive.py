@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspark.operators.views import well_id
 
-# Contracts of the seven frames of the executive report and their column counts.
+# The seven frames of the executive report and the number of columns each one has.
 REPORT_FRAMES = {
     "basin_yearly_oil_per_well": 5,
     "company_field_monthly_uptime": 8,
