@@ -260,6 +260,33 @@ FROM (SELECT *, row_number() OVER (PARTITION BY nombre_pozo, tipo_reservorio, pr
       FROM ({_SERIES}) WHERE in_window)
 WHERE orden <= 12"""
 
+TIME_DIMENSION = f"""
+SELECT DISTINCT fecha, CAST(year(fecha) AS SMALLINT) AS anio, CAST(month(fecha) AS SMALLINT) AS mes,
+  CAST(quarter(fecha) AS SMALLINT) AS trimestre, CAST(CASE WHEN month(fecha) <= 6 THEN 1 ELSE 2 END AS SMALLINT) AS semestre
+FROM ({_FACT})"""
+
+LATEST_MONTH_UPTIME = f"""
+SELECT CAST(max(anio * 100 + mes) AS INTEGER) AS periodo, coalesce(avg(uptime_pct), 0.0) AS uptime_promedio
+FROM ({COMPANY_FIELD_MONTHLY_UPTIME})
+WHERE anio * 100 + mes = (SELECT max(anio * 100 + mes) FROM ({COMPANY_FIELD_MONTHLY_UPTIME}))"""
+
+WELL_ROLLING_FEATURES = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha,
+  CASE WHEN count(target) OVER w >= 3 THEN avg(target) OVER w END AS target_roll_mean_6,
+  CASE WHEN count(target) OVER w >= 3 THEN stddev_samp(target) OVER w END AS target_roll_std_6
+FROM ({_SERIES})
+WINDOW w AS (PARTITION BY nombre_pozo, tipo_reservorio, profundidad ORDER BY fecha ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)"""
+
+INVENTORY_BASE = f"""
+SELECT nombre_pozo, tipo_reservorio, profundidad, nombre_empresa, cuenca, provincia, yacimiento, fecha, prod_pet
+FROM (SELECT *, max(fecha) OVER (PARTITION BY nombre_pozo, tipo_reservorio, profundidad) AS _last FROM ({_FACT}))
+WHERE fecha = _last"""
+
+FILTER_OPTIONS = f"""
+SELECT DISTINCT 'cuenca' AS campo, cuenca AS valor FROM ({INVENTORY_BASE}) WHERE cuenca IS NOT NULL
+UNION
+SELECT DISTINCT 'empresa' AS campo, nombre_empresa AS valor FROM ({INVENTORY_BASE}) WHERE nombre_empresa IS NOT NULL"""
+
 # Query name -> SQL, for the queries whose result these statements give exactly.
 BY_QUERY = {
     "prepare_reports": PREPARED_REPORTS,
@@ -289,4 +316,9 @@ BY_QUERY = {
     "well_zero_streak": WELL_ZERO_STREAK,
     "well_age_months": WELL_AGE_MONTHS,
     "last_twelve_months": LAST_TWELVE_MONTHS,
+    "time_dimension": TIME_DIMENSION,
+    "latest_month_uptime": LATEST_MONTH_UPTIME,
+    "well_rolling_features": WELL_ROLLING_FEATURES,
+    "inventory_base": INVENTORY_BASE,
+    "filter_options": FILTER_OPTIONS,
 }
