@@ -287,6 +287,170 @@ SELECT DISTINCT 'cuenca' AS campo, cuenca AS valor FROM ({INVENTORY_BASE}) WHERE
 UNION
 SELECT DISTINCT 'empresa' AS campo, nombre_empresa AS valor FROM ({INVENTORY_BASE}) WHERE nombre_empresa IS NOT NULL"""
 
+_KEY = "nombre_pozo, tipo_reservorio, profundidad"
+
+
+def _series_from(start: str, lower: str) -> str:
+    """Monthly oil series per well, first date over the whole fact, rows from ``lower`` on."""
+    return f"""
+SELECT nombre_pozo, tipo_reservorio, CAST(profundidad AS DOUBLE) AS profundidad, fecha, target, primera_fecha_pozo,
+  fecha >= DATE '{start}' AND fecha < DATE '2027-01-01' AS in_window
+FROM (SELECT *, min(fecha) OVER (PARTITION BY {_KEY}) AS primera_fecha_pozo
+      FROM (SELECT {_KEY}, fecha, CAST(sum(prod_pet) AS DOUBLE) AS target FROM ({_FACT}) GROUP BY 1, 2, 3, 4))
+WHERE fecha >= DATE '{lower}' AND fecha < DATE '2027-01-01'"""
+
+
+def _top(series: str, n: int, include_history: bool) -> str:
+    where = "" if include_history else "WHERE in_window"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, nombre_pozo, tipo_reservorio, profundidad NULLS FIRST) AS INTEGER)
+  AS posicion, {_KEY}, total
+FROM (SELECT {_KEY}, sum(target) AS total FROM ({series}) {where} GROUP BY 1, 2, 3)
+ORDER BY posicion LIMIT {n}"""
+
+
+def _features(series: str) -> str:
+    return f"""
+SELECT *, CAST(CASE WHEN coalesce(target, 0) = 0 THEN _rn - coalesce(_last_nz, 0) ELSE 0 END AS INTEGER) AS streak_ceros
+FROM (SELECT *, max(CASE WHEN coalesce(target, 0) <> 0 THEN _rn END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        AS _last_nz
+      FROM (SELECT *, lag(target, 1) OVER w AS target_lag_1, lag(target, 3) OVER w AS target_lag_3,
+              lag(target, 6) OVER w AS target_lag_6,
+              CASE WHEN count(target) OVER r >= 3 THEN avg(target) OVER r END AS target_roll_mean_6,
+              CASE WHEN count(target) OVER r >= 3 THEN stddev_samp(target) OVER r END AS target_roll_std_6,
+              row_number() OVER w AS _rn,
+              CAST(12 * (year(fecha) - year(primera_fecha_pozo)) + (month(fecha) - month(primera_fecha_pozo)) AS INTEGER)
+                AS edad_pozo_meses
+            FROM ({series})
+            WINDOW w AS (PARTITION BY {_KEY} ORDER BY fecha),
+                   r AS (PARTITION BY {_KEY} ORDER BY fecha ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING))
+      WINDOW w AS (PARTITION BY {_KEY} ORDER BY fecha))"""
+
+
+def _restricted(series: str, top: str) -> str:
+    return f"""
+SELECT s.* FROM ({series}) s
+WHERE EXISTS (SELECT 1 FROM ({top}) t WHERE t.nombre_pozo = s.nombre_pozo AND t.tipo_reservorio = s.tipo_reservorio
+              AND t.profundidad IS NOT DISTINCT FROM s.profundidad)"""
+
+
+_DASH_SERIES = _series_from("2015-01-01", "2014-07-01")
+TOP_WELLS_BY_TARGET = _top(_DASH_SERIES, 1000, False)
+
+LATEST_FEATURE_ROW = f"""
+SELECT {_KEY}, fecha, target, target_lag_1, target_lag_3, target_lag_6, target_roll_mean_6, target_roll_std_6,
+  streak_ceros, edad_pozo_meses
+FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY fecha DESC) AS _k
+      FROM ({_features(_restricted(_DASH_SERIES, _top(_DASH_SERIES, 2000, False)))})
+      WHERE in_window AND target_lag_6 IS NOT NULL AND target_roll_mean_6 IS NOT NULL)
+WHERE _k = 1"""
+
+_STATE = """CASE WHEN (coalesce(target, 0.0) = 0.0 AND coalesce(target_lag_1, 0.0) = 0.0
+                  AND coalesce(target_lag_3, 0.0) = 0.0) OR coalesce(streak_ceros, 0) >= 3
+                 THEN 'Inactivo' ELSE 'Activo' END"""
+
+OPERATIONAL_STATE = f"SELECT {_KEY}, {_STATE} AS estado_operativo FROM ({LATEST_FEATURE_ROW})"
+
+_GATED = f"""
+SELECT *, CASE WHEN estado_operativo = 'Activo' THEN p END AS pred_prod_pet_final,
+  estado_operativo = 'Activo' AND p IS NOT NULL AS prediccion_confiable,
+  CASE WHEN estado_operativo = 'Inactivo' THEN 'Pozo sin produccion reciente. Forecast oculto por inactividad operativa.'
+       WHEN p IS NULL THEN 'Sin prediccion disponible.' ELSE 'Forecast disponible para pozo activo.' END
+    AS motivo_prediccion
+FROM (SELECT *, {_STATE} AS estado_operativo,
+        CASE WHEN NOT isnan(target_roll_mean_6) THEN target_roll_mean_6 END AS p
+      FROM ({LATEST_FEATURE_ROW}))"""
+
+FORECAST_GATING = f"""
+SELECT {_KEY}, estado_operativo, p AS pred_prod_pet_modelo, pred_prod_pet_final, prediccion_confiable,
+  motivo_prediccion, prediccion_confiable AS mostrar_prediccion_en_ui
+FROM ({_GATED})"""
+
+# Break-even volume at price 75 and fixed opex 15000.
+_THRESHOLD = "(15000.0 / 75.0)"
+_MONTHS = f"""CASE WHEN pred_prod_pet_final IS NULL THEN NULL
+  WHEN pred_prod_pet_final <= {_THRESHOLD} THEN 0.0
+  ELSE least(greatest((pred_prod_pet_final - {_THRESHOLD})
+       / greatest((coalesce(target_lag_3, 0.0) - coalesce(target_lag_1, 0.0)) / 2.0, 0.001), 0.0), 24.0) END"""
+_STATUS = "CASE WHEN m IS NULL THEN 'Sin prediccion' WHEN m < 3 THEN 'Rojo' WHEN m < 6 THEN 'Amarillo' ELSE 'Verde' END"
+
+CLOSURE_OUTLOOK = f"""
+SELECT {_KEY}, {_THRESHOLD} AS umbral, pred_prod_pet_final * 75.0 - 15000.0 AS margen_estimado_usd,
+  m AS meses_al_cierre, {_STATUS} AS estado
+FROM (SELECT *, {_MONTHS} AS m FROM ({_GATED}))"""
+
+WELL_INVENTORY = f"""
+SELECT b.nombre_pozo, b.tipo_reservorio, b.profundidad, nombre_empresa, cuenca, provincia, yacimiento, b.fecha,
+  prod_pet, coalesce(estado_operativo, 'Inactivo') AS estado_operativo, pred_prod_pet_final,
+  CASE WHEN pred_prod_pet_final IS NOT NULL THEN 'Prediccion disponible' ELSE 'Sin prediccion disponible' END
+    AS estado_prediccion,
+  CASE WHEN pred_prod_pet_final IS NULL THEN 'Sin prediccion'
+       ELSE CAST(CAST(round(CAST(pred_prod_pet_final AS DECIMAL(38,18)), 4) AS DECIMAL(38,4)) AS VARCHAR) END
+    AS pred_display,
+  coalesce(prediccion_confiable, false) AS prediccion_confiable,
+  coalesce(motivo_prediccion, 'Sin prediccion disponible.') AS motivo_prediccion,
+  coalesce(prediccion_confiable, false) AS mostrar_prediccion_en_ui,
+  pred_prod_pet_final * 75.0 - 15000.0 AS margen_estimado_usd, m AS meses_al_cierre, {_STATUS} AS estado
+FROM ({INVENTORY_BASE}) b
+LEFT JOIN (SELECT *, {_MONTHS} AS m FROM ({_GATED})) g
+  ON b.nombre_pozo = g.nombre_pozo AND b.tipo_reservorio = g.tipo_reservorio
+ AND CAST(b.profundidad AS DOUBLE) IS NOT DISTINCT FROM g.profundidad"""
+
+INVENTORY_ALERT_COUNT = f"""
+SELECT count(*) FILTER (WHERE pred_prod_pet_final IS NOT NULL AND pred_prod_pet_final * 75.0 < 15000.0) AS pozos_alerta
+FROM ({WELL_INVENTORY})"""
+
+_TRAIN_SERIES = _series_from("2020-01-01", "2019-07-01")
+MODELLING_ROWS = f"""
+SELECT nombre_pozo, tipo_reservorio, coalesce(profundidad, 0.0) AS profundidad, fecha, target,
+  coalesce(target_lag_1, 0.0) AS target_lag_1, coalesce(target_lag_3, 0.0) AS target_lag_3,
+  coalesce(target_lag_6, 0.0) AS target_lag_6, coalesce(target_roll_mean_6, 0.0) AS target_roll_mean_6,
+  coalesce(target_roll_std_6, 0.0) AS target_roll_std_6, coalesce(edad_pozo_meses, 0) AS edad_pozo_meses
+FROM ({_features(_restricted(_TRAIN_SERIES, _top(_TRAIN_SERIES, 1000, True)))})
+WHERE in_window AND target_lag_6 IS NOT NULL AND target_roll_mean_6 IS NOT NULL"""
+
+TIME_SERIES_FOLDS = f"""
+SELECT {_KEY}, fecha, idx,
+  CAST(CASE WHEN t > 0 AND idx >= n - 5 * t THEN 5 - floor((n - 1 - idx) / t) END AS INTEGER) AS fold_prueba
+FROM (SELECT *, count(*) OVER () AS n, count(*) OVER () // 6 AS t
+      FROM (SELECT {_KEY}, fecha,
+              row_number() OVER (ORDER BY fecha, nombre_pozo, tipo_reservorio, profundidad NULLS FIRST) - 1 AS idx
+            FROM ({MODELLING_ROWS})))"""
+
+REGRESSION_METRICS = f"""
+SELECT fold_prueba AS fold, count(*) AS n, sqrt(avg((target - target_lag_1) ^ 2)) AS rmse,
+  avg(abs(target - target_lag_1)) AS mae,
+  CASE WHEN var_pop(target) * count(*) <> 0
+       THEN 1 - sum((target - target_lag_1) ^ 2) / (var_pop(target) * count(*)) END AS r2
+FROM (SELECT m.*, f.fold_prueba FROM ({MODELLING_ROWS}) m JOIN ({TIME_SERIES_FOLDS}) f
+        ON m.nombre_pozo = f.nombre_pozo AND m.tipo_reservorio = f.tipo_reservorio
+       AND m.profundidad IS NOT DISTINCT FROM f.profundidad AND m.fecha = f.fecha)
+WHERE fold_prueba IS NOT NULL GROUP BY 1"""
+
+ECONOMIC_LIMIT_WELLS = f"""
+SELECT {_KEY}, target_roll_mean_6 AS prod_predicha, 75.0 AS precio_bbl, 15000.0 AS opex_fijo,
+  target_roll_mean_6 * 75.0 - 15000.0 AS margen_estimado,
+  CASE WHEN target_roll_mean_6 * 75.0 - 15000.0 < 0 THEN 'Candidato a Cierre' ELSE 'Continuar Operacion' END
+    AS estado_pozo
+FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY fecha DESC) AS _k FROM ({MODELLING_ROWS}))
+WHERE _k = 1"""
+
+CLOSURE_STATUS_COUNTS = f"SELECT estado_pozo, count(*) AS n_pozos FROM ({ECONOMIC_LIMIT_WELLS}) GROUP BY 1"
+
+REPORT_REVISIONS = f"""
+SELECT {_GRAIN}, count(*) AS n_files, arg_min(source_file, (file_year, source_file)) AS winning_file,
+  min(prod_pet) <> max(prod_pet) OR min(prod_gas) <> max(prod_gas) OR min(prod_agua) <> max(prod_agua)
+    OR min(tef) <> max(tef) AS values_differ
+FROM (SELECT source_file, file_year, {_GRAIN}, {_ROUNDED} FROM (
+        SELECT source_file, file_year, {_GRAIN}, {_SUMS} FROM ({_LINES})
+        WHERE fecha IS NOT NULL AND file_year BETWEEN 2015 AND 2026 GROUP BY source_file, file_year, {_GRAIN}))
+GROUP BY {_GRAIN} HAVING count(*) >= 2"""
+
+DUPLICATE_WELL_MONTHS = f"""
+SELECT source_file, {_KEY}, fecha, prod_pet, n_copias
+FROM (SELECT *, count(*) OVER (PARTITION BY source_file, {_KEY}, fecha) AS n_copias FROM ({PREPARED_REPORTS}))
+WHERE n_copias > 1"""
+
 # Query name -> SQL, for the queries whose result these statements give exactly.
 BY_QUERY = {
     "prepare_reports": PREPARED_REPORTS,
@@ -321,4 +485,17 @@ BY_QUERY = {
     "well_rolling_features": WELL_ROLLING_FEATURES,
     "inventory_base": INVENTORY_BASE,
     "filter_options": FILTER_OPTIONS,
+    "top_wells_by_target": TOP_WELLS_BY_TARGET,
+    "latest_feature_row": LATEST_FEATURE_ROW,
+    "operational_state": OPERATIONAL_STATE,
+    "forecast_gating": FORECAST_GATING,
+    "closure_outlook": CLOSURE_OUTLOOK,
+    "well_inventory": WELL_INVENTORY,
+    "inventory_alert_count": INVENTORY_ALERT_COUNT,
+    "time_series_folds": TIME_SERIES_FOLDS,
+    "regression_metrics": REGRESSION_METRICS,
+    "economic_limit_wells": ECONOMIC_LIMIT_WELLS,
+    "closure_status_counts": CLOSURE_STATUS_COUNTS,
+    "report_revisions": REPORT_REVISIONS,
+    "dq_duplicate_well_month": DUPLICATE_WELL_MONTHS,
 }
