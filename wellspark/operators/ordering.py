@@ -12,6 +12,8 @@ offset method instead:
 3. turn those counts into per-partition offsets with a window over that small
    frame;
 4. rank inside each partition and add the offset.
+
+The tagged rows are checkpointed so that steps 2 and 4 read the same chunks.
 """
 
 from __future__ import annotations
@@ -21,9 +23,17 @@ from pyspark.sql import functions as F
 
 
 def _chunked(df: DataFrame, sort_exprs: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows tagged with the range partition that holds them, written once.
+
+    Range boundaries come from sampling, and the sample of a re-evaluated input
+    can differ; the chunk counts and the ranked rows must see the same chunks,
+    so the tagged rows are checkpointed (reliable storage, lineage cut) before
+    both are computed from them.
+    """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *sort_exprs).withColumn("_chunk", F.spark_partition_id())
+    tagged = df.repartitionByRange(n, *sort_exprs).withColumn("_chunk", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def ranked_running_sum(

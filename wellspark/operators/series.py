@@ -87,7 +87,10 @@ def top_wells_by_target(series: DataFrame, n: int | None = 1000, include_history
     if n is not None and n <= 0:
         raise ValueError("top_n_pozos must be positive")
     rows = series if include_history else series.where(F.col("in_window"))
-    totals = rows.groupBy(*WELL_KEY).agg(F.sum("target").alias("total"))
+    # Monthly targets are decimal sums with 4 places; summing them back as decimals keeps
+    # the totals exact, so the ranking does not depend on the order of a float sum.
+    exact = F.round(F.col("target"), 4).cast("decimal(38,4)")
+    totals = rows.groupBy(*WELL_KEY).agg(F.sum(exact).cast("double").alias("total"))
     order = [F.col("total").desc()] + well_order()
     if n is None:
         ranked = global_index(totals, order, index_col="_idx")

@@ -305,7 +305,8 @@ def _top(series: str, n: int, include_history: bool) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY total DESC, nombre_pozo, tipo_reservorio, profundidad NULLS FIRST) AS INTEGER)
   AS posicion, {_KEY}, total
-FROM (SELECT {_KEY}, sum(target) AS total FROM ({series}) {where} GROUP BY 1, 2, 3)
+FROM (SELECT {_KEY}, CAST(sum(CAST(round(target, 4) AS DECIMAL(38,4))) AS DOUBLE) AS total
+      FROM ({series}) {where} GROUP BY 1, 2, 3)
 ORDER BY posicion LIMIT {n}"""
 
 
@@ -451,6 +452,77 @@ SELECT source_file, {_KEY}, fecha, prod_pet, n_copias
 FROM (SELECT *, count(*) OVER (PARTITION BY source_file, {_KEY}, fecha) AS n_copias FROM ({PREPARED_REPORTS}))
 WHERE n_copias > 1"""
 
+_ALL_DATES_SERIES = f"""
+SELECT {_KEY}, fecha, target, min(fecha) OVER (PARTITION BY {_KEY}) AS primera_fecha_pozo
+FROM (SELECT nombre_pozo, tipo_reservorio, CAST(profundidad AS DOUBLE) AS profundidad, fecha,
+        CAST(sum(prod_pet) AS DOUBLE) AS target
+      FROM ({_FACT}) GROUP BY 1, 2, 3, 4)"""
+
+NEXT_MONTH_FEATURES = f"""
+SELECT nombre_pozo, tipo_reservorio, coalesce(profundidad, 0.0) AS profundidad, fecha_ultima_observada,
+  fecha_prediccion,
+  CAST(12 * (year(fecha_prediccion) - year(primera)) + (month(fecha_prediccion) - month(primera)) AS INTEGER)
+    AS edad_pozo_meses,
+  target_lag_1, target_lag_3, target_lag_6, target_roll_mean_6, target_roll_std_6, categoria, historia_meses_utilizada
+FROM (SELECT {_KEY}, max(fecha) AS fecha_ultima_observada,
+        CAST(date_trunc('month', max(fecha) + INTERVAL 1 MONTH) AS DATE) AS fecha_prediccion,
+        min(primera_fecha_pozo) AS primera,
+        max(CASE WHEN _k = 1 THEN target END) AS target_lag_1, max(CASE WHEN _k = 3 THEN target END) AS target_lag_3,
+        CASE WHEN count(*) = 6 THEN max(CASE WHEN _k = 6 THEN target END) ELSE 0.0 END AS target_lag_6,
+        avg(target) AS target_roll_mean_6, coalesce(stddev_samp(target), 0.0) AS target_roll_std_6,
+        coalesce(upper(tipo_reservorio), 'NO_INFORMADO') AS categoria,
+        CAST(count(*) AS INTEGER) AS historia_meses_utilizada
+      FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY fecha DESC) AS _k FROM ({_ALL_DATES_SERIES}))
+      WHERE _k <= 6 GROUP BY {_KEY} HAVING count(*) >= 3)"""
+
+WATER_CUT_YEARLY_CHANGE = f"""
+WITH y AS (SELECT anio, avg(water_cut_promedio) AS w FROM ({BASIN_YEARLY_WATER_CUT}) GROUP BY anio),
+     c AS (SELECT CASE WHEN count(*) > 1 THEN arg_max(w, anio) - arg_min(w, anio) END AS cambio FROM y)
+SELECT anio, w AS water_cut_sistema, cambio AS cambio_pp,
+  CASE WHEN cambio > 0 THEN 'aumentó' WHEN cambio <= 0 THEN 'disminuyó' END AS tendencia
+FROM y, c"""
+
+PARETO_CHART_BASIN = f"""
+WITH p AS ({BASIN_WELL_PARETO}),
+     b AS (SELECT cuenca FROM p GROUP BY cuenca ORDER BY count(*) DESC, cuenca LIMIT 1)
+SELECT cuenca, nombre_pozo, tipo_reservorio, profundidad, orden_pozo, prod_pet_total_pozo, pct_pozos, pct_prod_acumulada
+FROM p JOIN b USING (cuenca)"""
+
+COMPANY_UPTIME_HEATMAP = f"""
+WITH u AS ({COMPANY_FIELD_MONTHLY_UPTIME}),
+     t AS (SELECT nombre_empresa FROM u GROUP BY 1 ORDER BY sum(tef_total) DESC, nombre_empresa LIMIT 15),
+     r AS (SELECT u.*, printf('%04d-%02d', anio, mes) AS periodo FROM u JOIN t USING (nombre_empresa)),
+     p AS (SELECT DISTINCT periodo FROM r),
+     a AS (SELECT nombre_empresa, periodo, avg(uptime_pct) AS v FROM r GROUP BY 1, 2)
+SELECT t.nombre_empresa, p.periodo, coalesce(a.v, 0.0) AS uptime_pct
+FROM t CROSS JOIN p LEFT JOIN a ON a.nombre_empresa = t.nombre_empresa AND a.periodo = p.periodo"""
+
+VIEW_ROW_COUNTS = f"""
+SELECT 'basin_yearly_oil_per_well' AS vista, (SELECT count(*) FROM ({BASIN_YEARLY_OIL_PER_WELL})) AS n_filas, 5 AS n_columnas
+UNION ALL SELECT 'company_field_monthly_uptime', (SELECT count(*) FROM ({COMPANY_FIELD_MONTHLY_UPTIME})), 8
+UNION ALL SELECT 'secondary_recovery_monthly', (SELECT count(*) FROM ({SECONDARY_RECOVERY_MONTHLY})), 7
+UNION ALL SELECT 'basin_yearly_water_cut', (SELECT count(*) FROM ({BASIN_YEARLY_WATER_CUT})), 3
+UNION ALL SELECT 'company_yearly_gor', (SELECT count(*) FROM ({COMPANY_YEARLY_GOR})), 6
+UNION ALL SELECT 'basin_well_pareto', (SELECT count(*) FROM ({BASIN_WELL_PARETO})), 13
+UNION ALL SELECT 'basin_pareto_summary', (SELECT count(*) FROM ({BASIN_PARETO_SUMMARY})), 6"""
+
+LOWEST_MARGIN_WELLS = f"""
+SELECT CAST(row_number() OVER (ORDER BY margen_estimado, nombre_pozo, tipo_reservorio, profundidad NULLS FIRST)
+            AS INTEGER) AS posicion, {_KEY}, margen_estimado, estado_pozo
+FROM ({ECONOMIC_LIMIT_WELLS}) ORDER BY posicion LIMIT 15"""
+
+INVENTORY_FILTERED = f"""
+SELECT CAST(row_number() OVER (ORDER BY estado_operativo, margen_estimado_usd NULLS LAST, nombre_pozo, tipo_reservorio,
+                               profundidad NULLS FIRST, nombre_empresa, cuenca, provincia, yacimiento) AS INTEGER)
+         AS posicion,
+  {_KEY}, nombre_empresa, cuenca, estado_operativo, margen_estimado_usd, estado
+FROM ({WELL_INVENTORY})"""
+
+WELL_DETAIL_CARD = f"""
+SELECT {_KEY}, nombre_empresa, cuenca, provincia, yacimiento, coalesce(CAST(profundidad AS DOUBLE), 0.0) AS profundidad_m,
+  estado_prediccion, estado_operativo, motivo_prediccion, NOT prediccion_confiable AS aviso_inactividad
+FROM ({WELL_INVENTORY})"""
+
 # Query name -> SQL, for the queries whose result these statements give exactly.
 BY_QUERY = {
     "prepare_reports": PREPARED_REPORTS,
@@ -498,4 +570,12 @@ BY_QUERY = {
     "closure_status_counts": CLOSURE_STATUS_COUNTS,
     "report_revisions": REPORT_REVISIONS,
     "dq_duplicate_well_month": DUPLICATE_WELL_MONTHS,
+    "next_month_features": NEXT_MONTH_FEATURES,
+    "water_cut_yearly_change": WATER_CUT_YEARLY_CHANGE,
+    "pareto_chart_basin": PARETO_CHART_BASIN,
+    "company_uptime_heatmap": COMPANY_UPTIME_HEATMAP,
+    "view_row_counts": VIEW_ROW_COUNTS,
+    "lowest_margin_wells": LOWEST_MARGIN_WELLS,
+    "inventory_filtered": INVENTORY_FILTERED,
+    "well_detail_card": WELL_DETAIL_CARD,
 }
