@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import exact_dedup, mixing, packing, perplexity, token_store
+from wellspark.llm import (exact_dedup, jaccard_join, mixing, packing, perplexity, resharding, secret_scan,
+                           surrogates, token_store, toxicity)
 
 #: One large crawl beside curated sources: the crawl gives 30 % of the tokens, English 60 % of each domain.
 MIXTURE = mixing.Mixture(
@@ -42,3 +45,33 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenize every document to ORC files and read the index of token ids back from them."""
     return token_store.stored_tokens(documents(spark, source_dir))
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of passwords, keys and other random strings in every document."""
+    return secret_scan.find_secrets(documents(spark, source_dir))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near copies of every document, and how many documents it is linked to."""
+    return jaccard_join.similar_documents(documents(spark, source_dir))
+
+
+def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move a corpus from 12 shards, one or more sources in each, to 16 of equal size."""
+    source = F.crc32(F.coalesce("source", F.lit("")).cast("binary"))
+    plan = resharding.reshard(documents(spark, source_dir), F.pmod(source, F.lit(12)), shards=16)
+    return plan.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text of every document with surrogates for personal data.  Set CORPUS_SURROGATE_KEY to a secret of your own."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, os.environ.get("CORPUS_SURROGATE_KEY", "not a secret"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = documents(spark, source_dir)
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))

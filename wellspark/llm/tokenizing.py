@@ -19,7 +19,8 @@ ID_BYTES = 4
 
 #: A blank that doesn't start a word: the text around it stays in one piece.
 _ODD_BLANK = re.compile(r" (?=\s|$)")
-_CUT = re.compile(r"(?= \S)")
+_CUT = re.compile(r" (?=\S)")
+_SIGNS = ".,;:!?|$%&*#\""
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -27,33 +28,50 @@ def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _split_signs(word: str) -> list[str]:
+    """``word`` and the signs behind its last letter, which BPE never joins to it."""
+    bare = word.rstrip(_SIGNS)
+    return [bare, word[len(bare):]] if len(bare) < len(word) and bare[-1:].isalpha() else [word]
+
+
+def _parts(piece: str) -> list[str]:
+    """Parts of a piece that encode by themselves: also a single line end between two words is cut out."""
+    head, line, tail = piece.partition("\n")
+    if head and tail and not head[-1].isspace() and not tail[0].isspace():
+        return [*_split_signs(head), line, *_split_signs(tail)]
+    return _split_signs(piece)
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; remembers at most ``remembered`` pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids; remembers about ``remembered`` pieces."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.ids: dict[str, bytes] = {}
+        self.after_blank: dict[str, bytes] = {}  # ids of a piece with a blank in front
+        self.plain: dict[str, bytes] = {}
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        if _ODD_BLANK.search(text):
-            return [x for x in _CUT.split(text) if x]
-        first, *rest = text.split(" ")
-        return [*([first] if first else []), *[f" {x}" for x in rest]]
+    def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
+        new = list(pieces.difference(known))
+        codes = self.tokenizer.encode_batch_fast([before + x for x in new], add_special_tokens=False)
+        known.update((x, array("I", code.ids).tobytes()) for x, code in zip(new, codes))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, with the end id behind them."""
-        cut = [self.pieces(x) for x in texts]
-        if len(self.ids) > self.remembered:
-            self.ids.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.ids))
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[piece] = array("I", code.ids).tobytes()
-        end, known = array("I", [END_ID]).tobytes(), self.ids.__getitem__
-        return [b"".join(map(known, x)) + end for x in cut]
+        if len(self.after_blank) + len(self.plain) > self.remembered:
+            self.after_blank.clear()
+            self.plain.clear()
+        cut = [_CUT.split(x) if _ODD_BLANK.search(x) else x.split(" ") for x in texts]
+        firsts = [x.pop(0) for x in cut]
+        new = {x: _parts(x) for x in set(chain.from_iterable(cut)).difference(self.after_blank)}
+        self._learn(self.after_blank, " ", {x[0] for x in new.values()})
+        self._learn(self.plain, "", {*firsts, *(y for x in new.values() for y in x[1:])})
+        self.after_blank.update((x, self.after_blank[first] + b"".join([self.plain[y] for y in rest]))
+                                for x, (first, *rest) in new.items() if rest)
+        end, known = array("I", [END_ID]).tobytes(), self.after_blank.__getitem__
+        return [self.plain[first] + b"".join(map(known, rest)) + end for first, rest in zip(firsts, cut)]
 
 
 _encoders: dict[str, Encoder] = {}
