@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellspark.llm.storage import scratch, slices
+from wellspark.llm.storage import scratch, slices, written
 from wellspark.llm.tokenizing import ID_BYTES, encoder, tokenizer_file
 
 ORC_OPTIONS = {
-    "compression": "zlib",
-    "orc.compress.size": str(256 * 1024),
+    "compression": "none",  # ids are packed by run-length encoding already; more costs much time and saves little
     "orc.stripe.size": str(64 * 1024 * 1024),
     "orc.create.index": "true",
     "orc.row.index.stride": "10000",
@@ -71,7 +70,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     stored = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
     kind = dict(stored.dtypes)["doc_id"]
-    rows = stored.mapInArrow(digest, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long")
+    rows = written(stored.mapInArrow(digest, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long"), "index")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start")))

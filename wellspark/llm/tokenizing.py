@@ -45,7 +45,7 @@ def _parts(piece: str) -> list[str]:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids; remembers about ``remembered`` pieces."""
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 1_400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
