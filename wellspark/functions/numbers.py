@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wellspark.functions.text import strip_ws
 from wellspark.schema import DEPTH_TYPE, PARSE_TYPE
@@ -27,6 +28,16 @@ def parse_measure(col: Column) -> Column:
     return F.coalesce(parse_exact(col), F.lit(0).cast(PARSE_TYPE))
 
 
+def too_large(col: Column) -> Column:
+    """Whether text is a plain number with more digits than an exact value can hold."""
+    return F.coalesce(col.rlike(PLAIN_NUMBER), F.lit(False)) & parse_exact(col).isNull()
+
+
+def fits(value: Column, kind: DecimalType) -> Column:
+    """Whether an exact value, rounded to the scale of ``kind``, can be stored as one; null can."""
+    return value.isNull() | F.round(value, kind.scale).try_cast(kind).isNotNull()
+
+
 def parse_depth(col: Column) -> Column:
     """Depth in metres rounded half-up to 2 decimals; null when unparseable."""
     return F.round(parse_exact(col), 2).try_cast(DEPTH_TYPE)

@@ -40,12 +40,13 @@ def company_spelling_key(col: Column) -> Column:
     return strip_ws(s)
 
 
-def snake_case(name: str) -> str:
-    """Column-name normalisation: strip accents, non alphanumerics to '_', lower case.
+_WORD = re.compile("[a-z0-9\u0300-\u036f]+")  # letters with their accents set apart
 
-    Applied to column names only (driver-side metadata), never to data rows.
-    """
-    text = unicodedata.normalize("NFKD", name)
-    text = "".join(ch for ch in text if not unicodedata.combining(ch))
-    text = re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_")
-    return text.lower()
+
+def header_key(header: str) -> str:
+    """Name by which a column header is looked up: its words in lower case without accents, joined by ``_``."""
+    words = _WORD.findall(unicodedata.normalize("NFD", header.lower()))
+    plain = [w.encode("ascii", "ignore").decode() for w in words]
+    if not any(plain):
+        raise ValueError(f"column header {header!r} has no letter or digit")
+    return "_".join(filter(None, plain))

@@ -7,13 +7,16 @@ date derivation.  Lines without a date are dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import file_year, with_report_date
-from wellspark.functions.numbers import parse_depth, parse_double, parse_measure
+from wellspark.functions.numbers import fits, parse_depth, parse_double, parse_exact, parse_measure, too_large
 from wellspark.functions.text import company_spelling_key, text_or_default
-from wellspark.schema import MEASURES, RAW_TEXT_SOURCE, TEXT_DEFAULTS
+from wellspark.schema import DEPTH_TYPE, MEASURES, RAW_TEXT_SOURCE, TEXT_DEFAULTS
 
 _NO_COMPANY = TEXT_DEFAULTS["nombre_empresa"]
 
@@ -33,7 +36,8 @@ def prepare_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed report lines with exact decimal measures (internal form of prepare_reports).
 
     Columns: source_file, file_year, fecha, the six text columns, profundidad
-    decimal(12,2) and the seven measures as exact decimals.  Undated lines are
+    decimal(12,2), the seven measures as exact decimals, and ``fits``: false where a
+    number of the line is too large to be stored.  Undated lines are
     kept here: the fact drops them after its aggregation (``count(fecha) > 0``),
     which keeps the date expression from being evaluated a second time in a
     pushed-down filter.
@@ -51,6 +55,8 @@ def prepare_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         cols.append(text_or_default(F.col(source), TEXT_DEFAULTS[target]).alias(target))
     cols.append(parse_depth(F.col("profundidad")).alias("profundidad"))
     cols += [parse_measure(F.col(m)).alias(m) for m in MEASURES]
+    unfit = reduce(or_, (too_large(F.col(c)) for c in ["profundidad", *MEASURES]))
+    cols.append((~unfit & fits(parse_exact(F.col("profundidad")), DEPTH_TYPE)).alias("fits"))
     return df.select(*cols)
 
 

@@ -12,6 +12,9 @@ skipped over, never filled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +24,6 @@ from wellspark.schema import WELL_KEY, WINDOW_END, WINDOW_START
 
 ALLOWED_TARGETS = ("prod_pet", "prod_gas", "prod_agua")
 UNKNOWN_RESERVOIR = "NO_INFORMADO"
-# Most reservoir categories a one-hot map may hold; the categories are few by nature.
-MAX_CATEGORIES = 1000
 
 
 def well_window() -> Window:
@@ -149,44 +150,45 @@ def reservoir_category(col: Column) -> Column:
 
 
 def reservoir_categories(series: DataFrame) -> list[str]:
-    """Sorted distinct reservoir categories (a handful of values, read as metadata)."""
-    cats = series.select(reservoir_category(F.col("tipo_reservorio")).alias("c")).distinct().limit(MAX_CATEGORIES + 1)
-    values = sorted(r["c"] for r in cats.collect())
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError("too many reservoir categories for a one-hot encoding")
-    return values
+    """Sorted distinct reservoir categories, as a model's feature list needs them."""
+    return sorted(r["c"] for r in series.select(reservoir_category(F.col("tipo_reservorio")).alias("c"))
+                  .distinct().collect())
 
 
-def one_hot(categories: list[str]) -> Column:
-    """map<category, 0/1> over all categories for the row's reservoir type."""
-    cat = reservoir_category(F.col("tipo_reservorio"))
-    if not categories:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for c in categories:
-        pairs += [F.lit(c), F.when(cat == F.lit(c), 1).otherwise(0)]
-    return F.create_map(*pairs)
+def with_one_hot(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """``rows`` with ``res``: map<category, 0/1> over all categories of ``series`` for the row's reservoir type."""
+    present = series.agg(F.sort_array(F.collect_set(reservoir_category(F.col("tipo_reservorio")))).alias("_present"))
+    own = reservoir_category(F.col("tipo_reservorio"))
+    flags = F.transform("_present", lambda c: F.when(c == own, 1).otherwise(0))
+    return (rows.crossJoin(F.broadcast(present))  # one row
+            .withColumn("res", F.map_from_arrays("_present", flags)).drop("_present"))
 
 
 def reservoir_one_hot(series: DataFrame) -> DataFrame:
-    wells = series.select(*WELL_KEY).distinct()
-    return wells.withColumn("res", one_hot(reservoir_categories(series)))
+    return with_one_hot(series.select(*WELL_KEY).distinct(), series)
+
+
+def join_months(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on well and date, a missing depth counting as equal to a missing depth."""
+    keys = [*WELL_KEY, "fecha"]
+    other = right.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys))
+    return left.join(other, same, how).drop(*(f"_other_{k}" for k in keys))
 
 
 REQUIRED = ["nombre_pozo", "tipo_reservorio", "profundidad", "fecha", "target"]
 
 
-def feature_set(series: DataFrame, categories: list[str] | None = None) -> DataFrame:
+def feature_set(series: DataFrame) -> DataFrame:
     """Lags, rolling statistics, zero streak, age and reservoir one-hot for every series row."""
     missing = [c for c in REQUIRED if c not in series.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
-    cats = categories if categories is not None else reservoir_categories(series)
-    out = add_age(add_zero_streak(add_rolling(add_lags(series))))
+    out = with_one_hot(add_age(add_zero_streak(add_rolling(add_lags(series)))), series)
     return out.select(
         *WELL_KEY, "fecha", "target", "in_window",
         "target_lag_1", "target_lag_3", "target_lag_6", "target_roll_mean_6", "target_roll_std_6",
-        "streak_ceros", "edad_pozo_meses", one_hot(cats).alias("res"),
+        "streak_ceros", "edad_pozo_meses", "res",
     )
 
 
@@ -203,8 +205,7 @@ def modelling_frame(features: DataFrame) -> DataFrame:
     """Training rows with remaining null features set to zero (target kept)."""
     rows = usable_rows(features)
     return rows.select(
-        "nombre_pozo", "tipo_reservorio", F.coalesce("profundidad", F.lit(0.0)).alias("profundidad"),
-        "fecha", "target",
+        *WELL_KEY, "fecha", "target",
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in FEATURE_NUMERIC],
         F.coalesce("edad_pozo_meses", F.lit(0)).alias("edad_pozo_meses"),
         "res",

@@ -5,16 +5,20 @@ year; within a file, lines of one grain are summed; a later-applied file
 replaces (never adds to) the measures of a grain already loaded.  The result is
 that, per grain, the file with the smallest (file_year, source_file) wins.
 
-Instead of looping over files, the winner is found in one pass: the prepared
-lines are hash-partitioned once on the grain, so both the per-file sum and the
-per-grain choice of the winning file run inside that one shuffle.
+Instead of looping over files, every file's lines are summed per grain first, and
+the winner of each grain is picked from the sums.  A file with a number that its
+fact column can't hold adds nothing; the other files are not affected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.numbers import fits
 from wellspark.schema import (
     DEPTH_TYPE,
     GRAIN,
@@ -41,25 +45,36 @@ def in_load_window(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: in
 
 
 def batch_sums(lines: DataFrame) -> DataFrame:
-    """Exact per-file sums at the fact grain, with the number of lines summed.
+    """Exact per-file sums at the fact grain, with the number of lines and whether all numbers fit the fact.
 
-    Partitioned on the grain only, so a later per-grain step needs no new shuffle.
-    Lines without a date form a group with a null date that is dropped here.
+    Lines without a date form groups with a null date, which are dropped here.
     """
-    return (
-        lines.repartition(*GRAIN)
-        .groupBy("source_file", "file_year", *GRAIN)
-        .agg(*[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("n_lines"),
-             F.count("fecha").alias("_dated"))
+    sums = (
+        lines.groupBy("source_file", "file_year", *GRAIN)
+        .agg(*[F.try_sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("n_lines"),
+             F.count("fecha").alias("_dated"), F.min("fits").alias("fits"))
         .where(F.col("_dated") > 0)
         .drop("_dated")
     )
+    stored = reduce(and_, (F.col(m).isNotNull() & fits(F.col(m), MEASURE_TYPE) for m in MEASURES))
+    return sums.withColumn("fits", F.col("fits") & stored)
+
+
+def unfit_files(sums: DataFrame) -> DataFrame:
+    """Source files with a number that doesn't fit the fact."""
+    return sums.where(~F.col("fits")).select("source_file").distinct()
+
+
+def loadable(sums: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
+    """Sums of the files that the load accepts."""
+    inside = in_load_window(sums, min_year, max_year)
+    return inside.join(unfit_files(inside), "source_file", "left_anti")
 
 
 def round_measures(df: DataFrame) -> DataFrame:
-    """Round exact measure sums half-up to the stored decimal(18,4)."""
+    """Round exact measure sums half-up to the stored decimal(18,4); null where one doesn't fit."""
     return df.select(
-        *[F.round(F.col(c), 4).cast(MEASURE_TYPE).alias(c) if c in MEASURES else F.col(c) for c in df.columns]
+        *[F.round(F.col(c), 4).try_cast(MEASURE_TYPE).alias(c) if c in MEASURES else F.col(c) for c in df.columns]
     )
 
 
@@ -71,7 +86,11 @@ def file_batch_aggregate(lines: DataFrame) -> DataFrame:
 
 def resolve_fact(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
     """Natural-key fact: one row per grain with the values of the winning (oldest) file."""
-    sums = batch_sums(in_load_window(lines, min_year, max_year))
+    return resolve_sums(loadable(batch_sums(lines), min_year, max_year))
+
+
+def resolve_sums(sums: DataFrame) -> DataFrame:
+    """``resolve_fact`` from the sums of the files to load."""
     order = F.struct("file_year", "source_file")
     picked = sums.groupBy(*GRAIN).agg(
         F.min_by(F.struct(*MEASURES), order).alias("_v"),
@@ -83,7 +102,7 @@ def resolve_fact(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int
 
 def report_revisions(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
     """Grains reported in two or more files, the file the load keeps, and whether values differ."""
-    sums = round_measures(batch_sums(in_load_window(lines, min_year, max_year)))
+    sums = round_measures(loadable(batch_sums(lines), min_year, max_year))
     order = F.struct("file_year", "source_file")
     compared = ["prod_pet", "prod_gas", "prod_agua", "tef"]
     agg = sums.groupBy(*GRAIN).agg(

@@ -97,12 +97,12 @@ def latest_rows_of(fact_df: DataFrame, top_n: int | None = DASHBOARD_TOP_N) -> D
     usable = series.usable_rows(series.feature_set(s))
     return series.latest_rows(usable, 1).select(
         *WELL_KEY, "fecha", "target", "target_lag_1", "target_lag_3", "target_lag_6", "target_roll_mean_6",
-        "target_roll_std_6", "streak_ceros", "edad_pozo_meses",
+        "target_roll_std_6", "streak_ceros", "edad_pozo_meses", "res",
     )
 
 
 def latest_feature_row(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_rows_of(fact(spark, source_dir))
+    return latest_rows_of(fact(spark, source_dir)).drop("res")
 
 
 def operational_state(spark: SparkSession, source_dir: str) -> DataFrame:

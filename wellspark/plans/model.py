@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -54,16 +55,16 @@ def validation(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV
     oof_name, metrics_name = f"oof_predictions-{tag}", f"fold_metrics-{tag}"
     frame = modelling_rows(spark, source_dir)
     f = folds(spark, source_dir)
-    def build_oof() -> DataFrame:
-        oof, _ = forecast.cross_validate(frame, f, _categories(frame), cv_trees, parallelism)
-        return oof
 
-    oof = store.materialized(spark, oof_name, inputs, build_oof)
+    def publish(fold: int, predictions: Callable[[], DataFrame]) -> DataFrame:
+        return store.materialized(spark, f"{oof_name}-fold{fold}", inputs, predictions)
+
+    oof = store.materialized(spark, oof_name, inputs, lambda: forecast.cross_validate(
+        frame, f, _categories(frame), cv_trees, parallelism, publish))
 
     def build_metrics() -> DataFrame:
-        keyed = frame.join(f.select(*WELL_KEY, "fecha", "idx", "fold_prueba"), [*WELL_KEY, "fecha"], "inner")
-        return forecast.fold_metrics_frame(keyed, oof.join(f.select(*WELL_KEY, "fecha", "idx"),
-                                                           [*WELL_KEY, "fecha"], "inner"))
+        keyed = series.join_months(frame, f.select(*WELL_KEY, "fecha", "idx", "fold_prueba"))
+        return forecast.fold_metrics_frame(keyed, oof)
 
     metrics = store.materialized(spark, metrics_name, inputs, build_metrics)
     return oof, metrics
@@ -117,7 +118,7 @@ def forecast_feature_importance(spark: SparkSession, source_dir: str,
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact fold metrics of the naive forecast (previous month's value)."""
     frame = modelling_rows(spark, source_dir)
-    keyed = frame.join(folds(spark, source_dir).select(*WELL_KEY, "fecha", "fold_prueba"), [*WELL_KEY, "fecha"])
+    keyed = series.join_months(frame, folds(spark, source_dir).select(*WELL_KEY, "fecha", "fold_prueba"))
     return forecast.regression_metrics(keyed.where(F.col("fold_prueba").isNotNull()), "target_lag_1")
 
 
@@ -166,7 +167,7 @@ def decline_curves_top_wells(spark: SparkSession, source_dir: str, cv_trees: int
     top = series.top_wells_by_target(frame.withColumn("in_window", F.lit(True)), n=n_wells)
     rows = series.restrict_to_wells(frame, top).select(*WELL_KEY, "fecha", "target")
     rows = series.latest_rows(rows, months)
-    with_pred = rows.join(oof.select(*WELL_KEY, "fecha", "pred_target"), [*WELL_KEY, "fecha"], "left")
+    with_pred = series.join_months(rows, oof.select(*WELL_KEY, "fecha", "pred_target"), "left")
     long = with_pred.unpivot([*WELL_KEY, "fecha"], ["target", "pred_target"], "serie", "produccion")
     return long.select(*WELL_KEY, "fecha",
                        F.when(F.col("serie") == "target", "Real").otherwise("Predicha").alias("serie"),
@@ -191,7 +192,11 @@ def dashboard_frames(spark: SparkSession, source_dir: str, price: float = rules.
 
 def dashboard_inventory(spark: SparkSession, source_dir: str, price: float = rules.DEFAULT_PRICE,
                         opex: float = rules.DEFAULT_OPEX) -> DataFrame:
-    inv, _ = dashboard_frames(spark, source_dir, price, opex)
+    """The inventory; the headline KPIs of the same scoring are written beside it as one row each."""
+    inv, kpis = dashboard_frames(spark, source_dir, price, opex)
+    folder = os.path.join(shared_dir(spark), "wellspark", "dashboard", uuid.uuid4().hex)
+    for name, kpi in kpis.items():
+        kpi.write.parquet(os.path.join(folder, name))
     return inv.select(*WELL_KEY, "nombre_empresa", "cuenca", "provincia", "yacimiento", "fecha", "prod_pet",
                       "estado_operativo", "pred_prod_pet_final", "estado_prediccion", "margen_estimado_usd",
                       "meses_al_cierre", "estado")

@@ -32,15 +32,21 @@ def prepared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def file_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sums per source file and fact grain, written once per input state."""
+    return store.materialized(spark, "file_sums", _inputs(source_dir),
+                              lambda: star.batch_sums(prepared_lines(spark, source_dir)))
+
+
 def fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Natural-key monthly production fact as the load leaves it.
+    """Natural-key monthly production fact as the load leaves it.  The files' sums are written first.
 
     Written once per input state to the shared folder and read back, so every
     report over the same input reuses it.
     """
     return store.materialized(
         spark, "fact_natural", _inputs(source_dir),
-        lambda: star.resolve_fact(prepared_lines(spark, source_dir)).drop("file_year"),
+        lambda: star.resolve_sums(star.loadable(file_sums(spark, source_dir))).drop("file_year"),
     )
 
 

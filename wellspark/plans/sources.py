@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellspark.plans.reports import prepare_reports
 from wellspark.session import shared_dir
 from wellspark.sources import catalog, export
-from wellspark.sources.tables import read_catalog, read_load_runs
+from wellspark.sources.tables import read_catalog, read_load_runs, read_table
 
 # Address used when the catalogue lists no usable file (year substituted for {year}).
 FALLBACK_TEMPLATE = "https://datos.example.org/dataset/produccion/download/produccion-pozos-{year}.csv"
@@ -22,6 +22,10 @@ def catalog_discover(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.catalog_discover(read_catalog(spark, source_dir))
 
 
+def catalog_json_discover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.catalog_json_discover(read_table(spark, source_dir, "catalog_responses"))
+
+
 def catalog_fallback_urls(spark: SparkSession, source_dir: str, template: str = FALLBACK_TEMPLATE) -> DataFrame:
     """Catalogue addresses per year, or the fixed list when the catalogue yields none."""
     return catalog.urls_with_fallback(catalog_discover(spark, source_dir), catalog.fallback_urls(spark, template))

@@ -213,15 +213,16 @@ RECENT_LOAD_RUNS = "SELECT id, records_loaded, status, created_at FROM load_runs
 
 CATALOG_DISCOVERY = r"""
 SELECT anio, arg_max(url, position) AS url FROM (
-  SELECT *, TRY_CAST(regexp_extract(concat_ws(' ', coalesce(name, ''), coalesce(description, ''),
-                                              coalesce(url, ''), coalesce(resource_id, '')),
-                                    '(20[1-2][0-9])', 1) AS INTEGER) AS anio
+  SELECT *, list_filter(CAST(regexp_extract_all(concat_ws(' ', coalesce(name, ''), coalesce(description, ''),
+                                                          coalesce(url, ''), coalesce(resource_id, '')),
+                                                '20[1-2][0-9]') AS INTEGER[]),
+                        lambda y: y BETWEEN 2015 AND 2026)[1] AS anio
   FROM catalog_resources
   WHERE (lower(coalesce(format, '')) = 'csv' OR contains(lower(coalesce(url, '')), '.csv'))
     AND contains(lower(concat_ws(' ', coalesce(name, ''), coalesce(description, ''))), 'pozo')
     AND contains(lower(concat_ws(' ', coalesce(name, ''), coalesce(description, ''))), 'produ')
-    AND url IS NOT NULL)
-WHERE anio BETWEEN 2015 AND 2026 GROUP BY anio"""
+    AND url <> '')
+WHERE anio IS NOT NULL GROUP BY anio"""
 
 _SERIES = f"""
 SELECT nombre_pozo, tipo_reservorio, CAST(profundidad AS DOUBLE) AS profundidad, fecha, target, primera_fecha_pozo,
@@ -403,7 +404,7 @@ FROM ({WELL_INVENTORY})"""
 
 _TRAIN_SERIES = _series_from("2020-01-01", "2019-07-01")
 MODELLING_ROWS = f"""
-SELECT nombre_pozo, tipo_reservorio, coalesce(profundidad, 0.0) AS profundidad, fecha, target,
+SELECT nombre_pozo, tipo_reservorio, profundidad, fecha, target,
   coalesce(target_lag_1, 0.0) AS target_lag_1, coalesce(target_lag_3, 0.0) AS target_lag_3,
   coalesce(target_lag_6, 0.0) AS target_lag_6, coalesce(target_roll_mean_6, 0.0) AS target_roll_mean_6,
   coalesce(target_roll_std_6, 0.0) AS target_roll_std_6, coalesce(edad_pozo_meses, 0) AS edad_pozo_meses

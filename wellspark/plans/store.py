@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspark.session import shared_dir
 
 # Bumped whenever the layout or meaning of a written intermediate changes.
-FORMAT_VERSION = "1"
+FORMAT_VERSION = "2"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -101,7 +101,7 @@ FACT_SCHEMA = T.StructType(
 )
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), False),
-    T.StructField("records_loaded", T.IntegerType(), False),
+    T.StructField("records_loaded", T.LongType(), False),
     T.StructField("status", T.StringType(), False),
     T.StructField("created_at", T.TimestampType(), False),
 ])

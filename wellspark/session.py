@@ -41,4 +41,4 @@ def shared_dir(spark: SparkSession) -> str:
 def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     """Star-schema folder for one input folder, inside the shared folder."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "wellspark", f"star-{tag}")
+    return os.path.join(shared_dir(spark), "wellspark", f"star-v2-{tag}")

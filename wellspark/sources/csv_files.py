@@ -1,10 +1,9 @@
 """Yearly CSV files whose separator, encoding and column names vary by year.
 
-Each file is read by Spark's CSV reader as all-text columns.  Only the header
-line of each file is inspected (a few bytes of metadata per file) to choose the
-separator and the encoding; the rows themselves never pass through the driver.
-Column names are normalised (accents stripped, snake case) and mapped to the
-canonical raw columns by alias lists; columns a file lacks become nulls.
+Each file is read by Spark's CSV reader as all-text columns.  One pass over the
+file's lines tells whether all of it is valid UTF-8 and whether quoted fields
+hold line breaks; only files that do are read without being split.  The header
+gives the separator and the columns, by the names that publishers have used.
 """
 
 from __future__ import annotations
@@ -12,49 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.text import snake_case
+from wellspark.functions.text import header_key
 from wellspark.schema import RAW_COLUMNS
 
 SEPARATORS = [",", ";", "\t"]
-ENCODINGS = ["UTF-8", "ISO-8859-1"]
 
-# Accepted spellings (after snake_case) of each canonical raw column, first match wins.
+# Names of each raw column in the published files; the first one present is used.
 COLUMN_ALIASES = {
-    "anio": ["anio", "ano", "year"],
-    "mes": ["mes", "month"],
+    "anio": ["anio", "ano"],
+    "mes": ["mes"],
     "fecha": ["fecha", "fecha_produccion", "fecha_medicion", "periodo"],
-    "empresa": ["empresa", "operador", "empresa_operadora"],
+    "empresa": ["empresa", "operador", "empresa_operadora", "concesionario"],
     "cuenca": ["cuenca"],
     "provincia": ["provincia"],
-    "yacimiento": ["yacimiento", "area_yacimiento"],
-    "pozo": ["pozo", "nombre_pozo", "sigla", "idpozo"],
-    "tipo_reservorio": ["tipo_reservorio", "tipo_de_reservorio", "tiporeservorio"],
-    "profundidad": ["profundidad"],
-    "prod_pet": ["prod_pet", "petroleo", "prod_petroleo"],
-    "prod_gas": ["prod_gas", "gas"],
-    "prod_agua": ["prod_agua", "agua"],
-    "iny_pet": ["iny_pet"],
-    "iny_gas": ["iny_gas"],
-    "iny_agua": ["iny_agua"],
-    "tef": ["tef"],
-    "latitud": ["latitud", "coordenada_y", "lat"],
-    "longitud": ["longitud", "coordenada_x", "lon"],
+    "yacimiento": ["yacimiento", "campo", "nombre_yacimiento"],
+    "pozo": ["pozo", "nombre_pozo", "idpozo", "id_pozo", "sigla"],
+    "tipo_reservorio": ["tipo_reservorio", "tipo_de_recurso", "tipo_recurso"],
+    "profundidad": ["profundidad", "prof_total"],
+    "prod_pet": ["prod_pet", "petroleo", "petroleo_m3", "prod_pet_m3"],
+    "prod_gas": ["prod_gas", "gas", "gas_m3", "prod_gas_m3"],
+    "prod_agua": ["prod_agua", "agua", "agua_m3", "prod_agua_m3"],
+    "iny_pet": ["iny_pet", "iny_pet_m3", "inyeccion_petroleo", "petroleo_iny"],
+    "iny_gas": ["iny_gas", "iny_gas_m3", "inyeccion_gas", "gas_iny"],
+    "iny_agua": ["iny_agua", "iny_agua_m3", "inyeccion_agua", "agua_iny"],
+    "tef": ["tef", "tiempo_efectivo", "factor_efectivo", "dias_efectivos"],
+    "latitud": ["latitud", "latitude", "coord_y", "coordenada_y", "coordenada_lat", "y"],
+    "longitud": ["longitud", "longitude", "coord_x", "coordenada_x", "coordenada_lon", "x"],
 }
 
 
-def header_line(spark: SparkSession, path: str) -> bytes:
-    """First line of a file as raw bytes."""
-    row = spark.read.format("binaryFile").load(path).select(F.substring("content", 1, 4096).alias("head")).first()
-    head = bytes(row["head"]) if row else b""
-    return head.split(b"\n", 1)[0].rstrip(b"\r")
-
-
-def detect_encoding(line: bytes) -> str:
-    try:
-        line.decode("utf-8")
-        return "UTF-8"
-    except UnicodeDecodeError:
-        return "ISO-8859-1"
+def inspect(spark: SparkSession, path: str) -> tuple[str, str, bool]:
+    """(header line, encoding, whether quoted fields hold line breaks) of a file, from all of its lines."""
+    lines = spark.read.text(path)  # keeps every byte, whatever the encoding
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    found = lines.agg(F.min(F.is_valid_utf8("value")).alias("utf8"), F.max(quotes % 2).alias("open")).first()
+    encoding = "ISO-8859-1" if found["utf8"] is False else "UTF-8"
+    first = lines.select(F.col("value").cast("binary")).first()
+    header = bytes(first[0]).decode(encoding) if first else ""
+    return header.lstrip("\ufeff"), encoding, bool(found["open"])
 
 
 def detect_separator(line: str) -> str:
@@ -66,7 +60,7 @@ def canonical_names(columns: list[str]) -> dict[str, str]:
     """Map canonical column -> source column, by the alias lists."""
     normalised = {}
     for c in columns:
-        key = snake_case(c)
+        key = header_key(c)
         if key in normalised:
             raise ValueError(f"columns {normalised[key]!r} and {c!r} normalise to the same name {key!r}")
         normalised[key] = c
@@ -80,11 +74,9 @@ def canonical_names(columns: list[str]) -> dict[str, str]:
 
 
 def read_yearly_file(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
-    line = header_line(spark, path)
-    encoding = detect_encoding(line)
-    sep = detect_separator(line.decode("utf-8" if encoding == "UTF-8" else "latin-1"))
-    df = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("escape", "\"")
-          .option("inferSchema", False).option("multiLine", False).csv(path))
+    header, encoding, broken_lines = inspect(spark, path)
+    df = (spark.read.option("header", True).option("sep", detect_separator(header)).option("encoding", encoding)
+          .option("escape", "\"").option("inferSchema", False).option("multiLine", broken_lines).csv(path))
     mapping = canonical_names(df.columns)
     cols = [F.lit(source_file or path.rsplit("/", 1)[-1]).alias("source_file")]
     for c in RAW_COLUMNS[1:]:

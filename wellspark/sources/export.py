@@ -23,10 +23,10 @@ def with_processing_stamp(df: DataFrame, instant: datetime) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a CSV folder with a header line; quotes in a text are doubled."""
+    df.write.mode("overwrite").options(header=True, escape='"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` back with the given column types."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read a CSV folder written by ``write_csv`` back with the given column types.  Texts may hold line breaks."""
+    return spark.read.options(header=True, escape='"', multiLine=True).schema(schema).csv(path)
