@@ -57,7 +57,7 @@ def test_oldest_file_wins_and_repeats_add(spark):
     lines = prepare.prepare_lines(raw, _aliases(spark))
     (r,) = star.resolve_fact(lines).collect()
     assert str(r["prod_pet"]) == "2.0001" and r["file_year"] == 2020
-    revisions = star.report_revisions(lines).collect()
+    revisions = star.report_revisions(star.batch_sums(lines)).collect()
     assert len(revisions) == 1 and revisions[0]["n_files"] == 2
     assert revisions[0]["winning_file"] == "produccion-pozos-2020-x.csv" and revisions[0]["values_differ"] is True
 

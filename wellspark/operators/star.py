@@ -78,10 +78,9 @@ def round_measures(df: DataFrame) -> DataFrame:
     )
 
 
-def file_batch_aggregate(lines: DataFrame) -> DataFrame:
+def file_batch_aggregate(sums: DataFrame) -> DataFrame:
     """Per source file, the lines summed to the fact grain (before merging into the fact)."""
-    sums = round_measures(batch_sums(lines))
-    return sums.select("source_file", *GRAIN, *MEASURES, "n_lines")
+    return round_measures(sums).select("source_file", *GRAIN, *MEASURES, "n_lines")
 
 
 def resolve_fact(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
@@ -100,9 +99,9 @@ def resolve_sums(sums: DataFrame) -> DataFrame:
     return round_measures(fact)
 
 
-def report_revisions(lines: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
+def report_revisions(sums: DataFrame, min_year: int = MIN_FILE_YEAR, max_year: int = MAX_FILE_YEAR) -> DataFrame:
     """Grains reported in two or more files, the file the load keeps, and whether values differ."""
-    sums = round_measures(loadable(batch_sums(lines), min_year, max_year))
+    sums = round_measures(loadable(sums, min_year, max_year))
     order = F.struct("file_year", "source_file")
     compared = ["prod_pet", "prod_gas", "prod_agua", "tef"]
     agg = sums.groupBy(*GRAIN).agg(

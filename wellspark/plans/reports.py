@@ -118,11 +118,11 @@ def impute_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def file_batch_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.file_batch_aggregate(prepared_lines(spark, source_dir))
+    return star.file_batch_aggregate(file_sums(spark, source_dir))
 
 
 def report_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.report_revisions(prepared_lines(spark, source_dir))
+    return star.report_revisions(file_sums(spark, source_dir))
 
 
 def gor_class_mix(spark: SparkSession, source_dir: str) -> DataFrame:
