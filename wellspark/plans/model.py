@@ -1,8 +1,8 @@
 """Training, validation and scoring jobs of the decline forecast.
 
-Training runs once per input state: the out-of-fold predictions and fold
-metrics are written as tables and the final model is saved under the shared
-folder, keyed by the input fingerprint and the tree counts.  Scoring jobs load
+Training runs once per input state: the trees, the out-of-fold predictions and
+the fold metrics are written as tables under the shared folder, keyed by the
+input fingerprint and the model settings.  Scoring jobs load
 the saved model (training it first if it is not there yet), so the dashboard,
 the batch forecast and the chart frames reuse one fitted model.
 """
@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,45 +45,29 @@ def _categories(frame: DataFrame) -> list[str]:
     return series.reservoir_categories(frame)
 
 
-def validation(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV_TREES,
-               parallelism: int = 5) -> tuple[DataFrame, DataFrame]:
-    """(out-of-fold predictions, fold metrics), written once per input state and tree count."""
-    inputs = _inputs(source_dir)
-    tag = forecast.settings_tag(cv_trees)
-    oof_name, metrics_name = f"oof_predictions-{tag}", f"fold_metrics-{tag}"
-    frame = modelling_rows(spark, source_dir)
-    f = folds(spark, source_dir)
-
-    def publish(fold: int, predictions: Callable[[], DataFrame]) -> DataFrame:
-        return store.materialized(spark, f"{oof_name}-fold{fold}", inputs, predictions)
-
-    oof = store.materialized(spark, oof_name, inputs, lambda: forecast.cross_validate(
-        frame, f, _categories(frame), cv_trees, parallelism, publish))
+def _numbered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.join_months(modelling_rows(spark, source_dir),
+                              folds(spark, source_dir).select(*WELL_KEY, "fecha", "idx", "fold_prueba"))
 
-    def build_metrics() -> DataFrame:
-        keyed = series.join_months(frame, f.select(*WELL_KEY, "fecha", "idx", "fold_prueba"))
-        return forecast.fold_metrics_frame(keyed, oof)
 
-    metrics = store.materialized(spark, metrics_name, inputs, build_metrics)
+def validation(spark: SparkSession, source_dir: str, trees: int = forecast.CV_TREES) -> tuple[DataFrame, DataFrame]:
+    """(out-of-fold predictions, fold metrics), written once per input state and tree count."""
+    inputs, tag = _inputs(source_dir), forecast.settings_tag(trees)
+    keyed = _numbered_rows(spark, source_dir)
+    grown = store.materialized(spark, f"fold_models-{tag}", inputs,
+                               lambda: forecast.fit_folds(keyed, _categories(keyed), trees))
+    oof = store.materialized(spark, f"oof_predictions-{tag}", inputs, lambda: forecast.out_of_fold(keyed, grown))
+    metrics = store.materialized(spark, f"fold_metrics-{tag}", inputs, lambda: forecast.fold_metrics_frame(keyed, oof))
     return oof, metrics
 
 
-def model_path(spark: SparkSession, source_dir: str, trees: int) -> str:
-    fp = store.input_fingerprint(spark, _inputs(source_dir))
-    return os.path.join(shared_dir(spark), "wellspark", "models", f"decline-{fp}-{forecast.settings_tag(trees)}")
-
-
-def saved_model(spark: SparkSession, source_dir: str, trees: int = forecast.FINAL_TREES) -> PipelineModel:
+def saved_model(spark: SparkSession, source_dir: str, trees: int = forecast.FINAL_TREES) -> forecast.Model:
     """Load the final model, fitting it on all modelling rows and saving it first if needed."""
-    path = model_path(spark, source_dir, trees)
-    if not store.exists(spark, path):
+    def build() -> DataFrame:
         frame = modelling_rows(spark, source_dir)
-        model = forecast.fit(frame, _categories(frame), trees)
-        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-        model.write().overwrite().save(tmp)
-        if not store.rename(spark, tmp, path) and not store.exists(spark, path):
-            raise RuntimeError(f"could not publish model {path}")
-    return PipelineModel.load(path)
+        return forecast.fit(frame, _categories(frame), trees)
+
+    return forecast.load(store.materialized(spark, f"final_model-{forecast.settings_tag(trees)}", _inputs(source_dir), build))
 
 
 def train_decline_forecast(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV_TREES,
@@ -94,6 +76,7 @@ def train_decline_forecast(spark: SparkSession, source_dir: str, cv_trees: int =
 
     The final fit does not depend on the validation, so both run at the same time.
     """
+    folds(spark, source_dir)  # writes the rows that both read
     with ThreadPoolExecutor(max_workers=2) as pool:
         final = pool.submit(saved_model, spark, source_dir, final_trees)
         _, metrics = validation(spark, source_dir, cv_trees)
@@ -140,7 +123,7 @@ def next_month_forecast(spark: SparkSession, source_dir: str, final_trees: int =
     model = saved_model(spark, source_dir, final_trees)
     s = series.monthly_well_series(fact(spark, source_dir), start=None, end=None)
     rows = series.next_month_features(s)
-    cats = forecast.categories_of(forecast.model_feature_names(model))
+    cats = model.categories
     onehot = F.create_map(*[x for c in cats for x in (F.lit(c), F.when(F.col("categoria") == c, 1).otherwise(0))]) \
         if cats else F.create_map().cast("map<string,int>")
     scored = forecast.predict(model, rows.withColumn("res", onehot), out="_p")
