@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wellspark.functions.dates import with_report_date
-from wellspark.operators import prepare, star
+from wellspark.operators import prepare, quality, star
 from wellspark.schema import RAW_COLUMNS
 
 
@@ -69,3 +69,20 @@ def test_null_depth_is_one_well(spark):
     wells = fact.select("nombre_pozo", "tipo_reservorio", "profundidad").distinct().count()
     assert wells == 2
     assert fact.where(F.col("profundidad").isNull()).count() == 2
+
+
+def test_screen_keeps_good_lines_and_names_reasons(spark):
+    """All lines are made up for the test."""
+    def line(pozo, oil, fecha="2020-01-01"):
+        return ("p-2020.csv", None, None, fecha, "E", "B", "P", "Y", pozo, "C", "10", oil, *["0"] * 6, None, None)
+
+    rows = [line("1", "5"), line("2", "-1"), line("3", "1"), line("3", "-2"), line("4", "-9", None), line("4", "-9", None), line(None, None)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    screened = quality.screen(raw, aliases)
+    got = sorted((r["pozo"] or "", r["prod_pet"] or "", r["motivos"]) for r in screened.collect())
+    assert got == [("", "", []), ("1", "5", []), ("2", "-1", ["negativo"]), ("3", "-2", ["duplicada", "negativo"]),
+                   ("3", "1", ["duplicada"]), ("4", "-9", ["sin_fecha"]), ("4", "-9", ["sin_fecha"])]
+    assert screened.drop("motivos").exceptAll(raw).count() == 0
+    good = screened.where("size(motivos) = 0").drop("motivos")
+    assert quality.screen(good, aliases).where("size(motivos) > 0").count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import statistics
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +90,27 @@ def test_folds_cover_expanding_blocks(spark):
     assert folds[:10] == [None] * 10
     assert folds[10:] == [k for k in range(1, 6) for _ in range(10)]
     assert out[0]["fecha"] == _month(0) and out[0]["nombre_pozo"] == "W00"
+
+
+def _reports(spark, rows):
+    return spark.createDataFrame(rows, "nombre_pozo string, tipo_reservorio string, profundidad decimal(12,2), fecha date")
+
+
+def test_missing_months_between_reports(spark):
+    days = [dt.date(2023, 11, 30), dt.date(2023, 11, 1), dt.date(2024, 2, 15), dt.date(2024, 3, 1), dt.date(2024, 5, 1)]
+    rows = [("A", "C", None, d) for d in days] + [("A", "C", Decimal(0), dt.date(2024, 1, 1)), ("B", "C", None, _month(0)), ("B", "C", None, _month(1))]
+    got = sorted(tuple(r) for r in series.missing_report_months(_reports(spark, rows)).collect())
+    assert got == [("A", "C", None, dt.date(2023, 12, 1), dt.date(2024, 1, 1), 2),
+                   ("A", "C", None, dt.date(2024, 4, 1), dt.date(2024, 4, 1), 1)]
+
+
+def test_decline_rate(spark):
+    def well(name, values):
+        return [(name, "C", None, _month(i), v, _month(0), True) for i, v in enumerate(values)]
+
+    rows = well("falls", [0.0, 100.0, 90.0, 0.0, 72.9]) + well("flat", [7.0] * 4) + well("short", [5.0, 0.0, 4.0, -1.0])
+    got = {r["nombre_pozo"]: r for r in series.well_decline_rate(_series(spark, rows)).collect()}
+    assert set(got) == {"falls", "flat"}
+    assert abs(got["falls"]["caudal_inicial"] - 100) < 1e-9 and abs(got["falls"]["declinacion_mensual"] - 0.1) < 1e-12
+    assert got["falls"]["n_filas"] == 3 and abs(got["falls"]["r2"] - 1) < 1e-12
+    assert (got["flat"]["caudal_inicial"], got["flat"]["declinacion_mensual"], got["flat"]["r2"]) == (7.0, 0.0, None)

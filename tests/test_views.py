@@ -60,3 +60,15 @@ def test_pareto_running_total_ends_at_basin_total(spark):
     assert [r["orden_pozo"] for r in p] == list(range(1, 13))
     assert p[-1]["prod_acumulada"] == p[-1]["prod_total_cuenca"]
     assert sum(r["es_top_20_pct_pozos"] for r in p) == 2
+
+
+def test_rollup_levels_add_up_and_count_shared_wells_once(spark):
+    fact = _fact(spark, [((2020, 1, 1), "E1", "B1", "Y1", "P1", None, "10", "0", "0", "0", "5"),
+                         ((2020, 1, 1), "E2", "B1", "Y2", "P1", None, "-4", "0", "0", "0", "1"),
+                         ((2020, 1, 9), "E2", "B2", "Y2", "P2", "5", "0", "0", "0", "0", "0")])
+    got = {(r["nivel"], r["cuenca"], r["yacimiento"], r["nombre_empresa"]): (r["prod_pet"], r["pozos_activos"])
+           for r in views.monthly_production_rollup(fact).collect()}
+    assert len(got) == 1 + 2 + 2 + 3 + 2
+    assert got["total", None, None, None] == (6, 1)
+    assert got["yacimiento", "B1", "Y2", None] == (-4, 1) and got["yacimiento", "B2", "Y2", None] == (0, 0)
+    assert got["empresa", None, None, "E2"] == (-4, 1)

@@ -32,7 +32,7 @@ def _with_company(df: DataFrame, aliases: DataFrame, raw_col: str = "empresa") -
     return joined.withColumn("nombre_empresa", name).drop("_company_key", "_alias", "_canonical")
 
 
-def prepare_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def prepare_lines(raw: DataFrame, aliases: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Typed report lines with exact decimal measures (internal form of prepare_reports).
 
     Columns: source_file, file_year, fecha, the six text columns, profundidad
@@ -40,7 +40,7 @@ def prepare_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     number of the line is too large to be stored.  Undated lines are
     kept here: the fact drops them after its aggregation (``count(fecha) > 0``),
     which keeps the date expression from being evaluated a second time in a
-    pushed-down filter.
+    pushed-down filter.  ``carried`` columns of ``raw`` come along as they are.
     """
     df = with_report_date(_with_company(raw, aliases), out="_fecha")
     cols = [
@@ -57,7 +57,7 @@ def prepare_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     cols += [parse_measure(F.col(m)).alias(m) for m in MEASURES]
     unfit = reduce(or_, (too_large(F.col(c)) for c in ["profundidad", *MEASURES]))
     cols.append((~unfit & fits(parse_exact(F.col("profundidad")), DEPTH_TYPE)).alias("fits"))
-    return df.select(*cols)
+    return df.select(*cols, *carried)
 
 
 def dated(lines: DataFrame) -> DataFrame:

@@ -233,8 +233,11 @@ def time_series_folds(frame: DataFrame, n_folds: int = 5) -> DataFrame:
     return indexed.select(*WELL_KEY, "fecha", "idx", fold.alias("fold_prueba"))
 
 
-def next_month_features(series: DataFrame) -> DataFrame:
-    """Feature row for the month after each well's last report (wells with 3+ rows)."""
+def next_month_rows(series: DataFrame) -> DataFrame:
+    """Feature row for the month after each well's last report (wells with 3+ rows).
+
+    A missing depth stays missing; ``historia`` holds the targets of the last rows, oldest first.
+    """
     last = latest_rows(series, 6, rank_col="_k")
 
     def v(k: int) -> Column:
@@ -247,18 +250,60 @@ def next_month_features(series: DataFrame) -> DataFrame:
         v(1).alias("target_lag_1"), v(3).alias("target_lag_3"), v(6).alias("_v6"),
         F.avg("target").alias("target_roll_mean_6"),
         F.stddev_samp("target").alias("target_roll_std_6"),
+        F.sort_array(F.collect_list(F.struct("fecha", "target")))["target"].alias("historia"),
     ).where(F.col("historia_meses_utilizada") >= 3)
     next_date = F.trunc(F.add_months(F.col("fecha_ultima_observada"), 1), "month")
     return agg.select(
-        "nombre_pozo", "tipo_reservorio", F.coalesce("profundidad", F.lit(0.0)).alias("profundidad"),
-        F.col("fecha_ultima_observada"),
-        next_date.alias("fecha_prediccion"),
+        *WELL_KEY, "fecha_ultima_observada", next_date.alias("fecha_prediccion"),
         months_between_calendar(next_date, F.col("primera_fecha_pozo")).cast("int").alias("edad_pozo_meses"),
         "target_lag_1", "target_lag_3",
         F.when(F.col("historia_meses_utilizada") == 6, F.col("_v6")).otherwise(0.0).alias("target_lag_6"),
         "target_roll_mean_6",
         F.coalesce("target_roll_std_6", F.lit(0.0)).alias("target_roll_std_6"),
         F.coalesce(F.upper("tipo_reservorio"), F.lit(UNKNOWN_RESERVOIR)).alias("categoria"),
-        "historia_meses_utilizada",
+        "historia_meses_utilizada", "historia",
     )
 
+
+def next_month_features(series: DataFrame) -> DataFrame:
+    """``next_month_rows`` as the batch forecast shows them: a missing depth is 0."""
+    return next_month_rows(series).withColumn("profundidad", F.coalesce("profundidad", F.lit(0.0))).drop("historia")
+
+
+def _month_number(date: str) -> Column:
+    return 12 * F.year(date) + F.month(date)
+
+
+def missing_report_months(fact: DataFrame) -> DataFrame:
+    """Runs of calendar months without a report between each well's first and last one."""
+    months = fact.select("nombre_pozo", "tipo_reservorio", F.col("profundidad").cast("double").alias("profundidad"),
+                         F.trunc("fecha", "month").alias("reported")).distinct()
+    following = F.lead("reported").over(Window.partitionBy(*WELL_KEY).orderBy("reported"))
+    gaps = months.withColumn("next", following).withColumn("meses", _month_number("next") - _month_number("reported") - 1)
+    return gaps.where(F.col("meses") > 0).select(
+        *WELL_KEY, F.add_months("reported", 1).alias("desde"), F.add_months("next", -1).alias("hasta"),
+        F.col("meses").cast("int").alias("meses"))
+
+
+def well_decline_rate(series: DataFrame) -> DataFrame:
+    """Exponential decline of each well: least squares of ln(target) over the months since its first production.
+
+    Months without production don't count; wells need production in three calendar months.
+    """
+    producing = series.where(F.col("target") > 0).withColumn("_month", _month_number("fecha"))
+    first = F.min("_month").over(Window.partitionBy(*WELL_KEY))
+    level, month = F.ln("target"), F.col("_m").cast("double")
+    fits = producing.withColumn("_m", F.col("_month") - first).groupBy(*WELL_KEY).agg(
+        F.count(F.lit(1)).alias("n_filas"),
+        F.size(F.collect_set("_m")).alias("_months"),  # bounded by the months that the reports cover
+        (F.min("target") == F.max("target")).alias("_flat"),
+        F.max("target").alias("_level"),
+        F.regr_slope(level, month).alias("_slope"),
+        F.regr_intercept(level, month).alias("_start"),
+        F.regr_r2(level, month).alias("_r2"),
+    ).where(F.col("_months") >= 3)
+    return fits.select(
+        *WELL_KEY, "n_filas",
+        F.when(F.col("_flat"), F.col("_level")).otherwise(F.exp("_start")).alias("caudal_inicial"),
+        F.when(F.col("_flat"), 0.0).otherwise(1 - F.exp("_slope")).alias("declinacion_mensual"),
+        F.when(~F.col("_flat"), F.col("_r2")).alias("r2"))

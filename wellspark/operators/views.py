@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.numbers import ratio
 from wellspark.operators.ordering import ranked_running_sum
-from wellspark.schema import SUM_TYPE, WELL_KEY, WINDOW_END, WINDOW_START
+from wellspark.schema import MEASURES, SUM_TYPE, WELL_KEY, WINDOW_END, WINDOW_START
 
 
 def in_window(fact: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
@@ -42,6 +42,24 @@ def basin_yearly_oil_per_well(fact: DataFrame) -> DataFrame:
     return agg.withColumn("ratio_rentabilidad", ratio(F.col("prod_pet_acum"), F.col("pozos_activos")))
 
 
+def monthly_production_rollup(fact: DataFrame) -> DataFrame:
+    """Monthly totals and active wells of the whole system, each basin, province, field and company."""
+    places = ["cuenca", "provincia", "yacimiento"]
+    month = ["anio", "mes"]
+    f = in_window(fact).withColumns({"anio": F.year("fecha"), "mes": F.month("fecha")})
+    active = (F.col("prod_pet") > 0) | (F.col("prod_gas") > 0) | (F.col("tef") > 0)
+    levels = {"total": [], "cuenca": places[:1], "provincia": places[:2], "yacimiento": places,
+              "empresa": ["nombre_empresa"]}
+    members = [*places, "nombre_empresa"]
+    level = F.lit("total")
+    for name, column in [*zip(places, places), ("empresa", "nombre_empresa")]:  # the innermost one present wins
+        level = F.when(F.grouping(column) == 0, name).otherwise(level)
+    totals = f.groupingSets([[*month, *columns] for columns in levels.values()], *month, *members).agg(
+        level.alias("nivel"), *[_sum(m, m) for m in MEASURES],
+        F.count_distinct(F.when(active, well_id())).alias("pozos_activos"))
+    return totals.select(*month, "nivel", *members, *MEASURES, "pozos_activos")
+
+
 def company_field_monthly_uptime(fact: DataFrame) -> DataFrame:
     """Monthly uptime per company and field, capped at 100 percent."""
     f = in_window(fact)

@@ -159,3 +159,11 @@ def well_detail_card(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.filter_options(inventory_base(spark, source_dir))
+
+
+def missing_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.missing_report_months(fact(spark, source_dir))
+
+
+def well_decline_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.well_decline_rate(series.monthly_well_series(fact(spark, source_dir), start=None, end=None))

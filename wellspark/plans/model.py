@@ -123,16 +123,19 @@ def next_month_forecast(spark: SparkSession, source_dir: str, final_trees: int =
     model = saved_model(spark, source_dir, final_trees)
     s = series.monthly_well_series(fact(spark, source_dir), start=None, end=None)
     rows = series.next_month_features(s)
-    cats = model.categories
-    onehot = F.create_map(*[x for c in cats for x in (F.lit(c), F.when(F.col("categoria") == c, 1).otherwise(0))]) \
-        if cats else F.create_map().cast("map<string,int>")
-    scored = forecast.predict(model, rows.withColumn("res", onehot), out="_p")
+    scored = forecast.predict(model, forecast.with_category_flags(rows), out="_p")
     return scored.select(
         *WELL_KEY, "fecha_ultima_observada", "fecha_prediccion", "historia_meses_utilizada",
         F.round(F.greatest(F.col("_p"), F.lit(0.0)), 4).alias("pred_prod_pet"),
     )
 
 
+def production_outlook(spark: SparkSession, source_dir: str, final_trees: int = forecast.FINAL_TREES) -> DataFrame:
+    """Forecast of each of the twelve months after every well's last report."""
+    s = series.monthly_well_series(fact(spark, source_dir), start=None, end=None)
+    return forecast.outlook(saved_model(spark, source_dir, final_trees), series.next_month_rows(s))
+
+
 def well_forecast_series(spark: SparkSession, source_dir: str, final_trees: int = forecast.FINAL_TREES) -> DataFrame:
     """Every in-window series row with a model prediction where six months of lag exist."""
     model = saved_model(spark, source_dir, final_trees)

@@ -8,10 +8,15 @@ the operators instead.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.operators import executive, prepare, quality, star, views
 from wellspark.plans import store
+from wellspark.session import shared_dir
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
 
@@ -189,3 +194,19 @@ def dq_negative_oil(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_duplicate_well_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_well_months(prepare_reports(spark, source_dir))
+
+
+def quarantine_bad_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write good and bad report lines to tables of their own, ``accepted`` and ``rejected``; return the bad ones."""
+    folder = os.path.join(shared_dir(spark), "wellspark", "screened", uuid.uuid4().hex)
+    screened = quality.screen(read_reports(spark, source_dir), read_aliases(spark, source_dir))
+    good = F.size("motivos") == 0
+    screened.where(good).drop("motivos").write.parquet(os.path.join(folder, "accepted"))
+    screened.where(~good).write.parquet(os.path.join(folder, "rejected"))
+    return spark.read.parquet(os.path.join(folder, "rejected"))
+
+
+def monthly_production_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly totals that dashboards read, written once per input state."""
+    return store.materialized(spark, "monthly_rollup", _inputs(source_dir),
+                              lambda: views.monthly_production_rollup(fact(spark, source_dir)))
