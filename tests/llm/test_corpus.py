@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -215,3 +216,11 @@ def test_pipeline_keeps_columns_and_survives_odd_rows(spark, odd_documents, data
         docs = stage(spark, docs, source)
         assert docs.columns == odd_documents.columns, name
     assert corpus_pipeline.run(spark, source).groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").isEmpty()
+
+
+def test_words_encode_as_in_whole_texts():
+    """Odd words are made up for the test."""
+    texts = ["", " ", "naïve Élan's ß ÿ\nŀel", "x  y \n z", "a×b º µm ÷", "ñandú" * 60, "I'm <|endoftext|> ǅ ɏ Ω слово 語"]
+    coder = Encoder(tokenizer_file())
+    whole = [array("I", [*coder.tokenizer.encode(x, add_special_tokens=False).ids, END_ID]).tobytes() for x in texts]
+    assert coder.encode(texts) == whole

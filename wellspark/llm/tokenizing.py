@@ -22,6 +22,12 @@ _ODD_BLANK = re.compile(r" (?=\s|$)")
 _CUT = re.compile(r" (?=\S)")
 _SIGNS = ".,;:!?|$%&*#\""
 
+#: Latin letters only: always one word to the tokenizer, so its merges can start at once.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Byte-level vocabularies write a byte as its Latin-1 sign; bytes without a visible one take the signs from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SHOWN = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -54,9 +60,15 @@ class Encoder:
         self.plain: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
-        new = list(pieces.difference(known))
-        codes = self.tokenizer.encode_batch_fast([before + x for x in new], add_special_tokens=False)
-        known.update((x, array("I", code.ids).tobytes()) for x, code in zip(new, codes))
+        merge, lead, others = self.tokenizer.model.tokenize, before.translate(_SHOWN), []
+        for x in pieces.difference(known):
+            if _LATIN.fullmatch(x):
+                signs = x if x.isascii() else x.encode().decode("latin-1").translate(_SHOWN)
+                known[x] = array("I", [token.id for token in merge(lead + signs)]).tobytes()
+            else:
+                others.append(x)
+        codes = self.tokenizer.encode_batch_fast([before + x for x in others], add_special_tokens=False)
+        known.update((x, array("I", code.ids).tobytes()) for x, code in zip(others, codes))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, with the end id behind them."""
