@@ -43,10 +43,15 @@ def company_spelling_key(col: Column) -> Column:
 _WORD = re.compile("[a-z0-9\u0300-\u036f]+")  # letters with their accents set apart
 
 
-def header_key(header: str) -> str:
-    """Name by which a column header is looked up: its words in lower case without accents, joined by ``_``."""
+def header_words(header: str) -> str:
+    """Words of a column header in lower case without accents, joined by ``_``; empty if it has none."""
     words = _WORD.findall(unicodedata.normalize("NFD", header.lower()))
-    plain = [w.encode("ascii", "ignore").decode() for w in words]
-    if not any(plain):
+    return "_".join(filter(None, (w.encode("ascii", "ignore").decode() for w in words)))
+
+
+def header_key(header: str) -> str:
+    """Name by which a column header is looked up."""
+    key = header_words(header)
+    if not key:
         raise ValueError(f"column header {header!r} has no letter or digit")
-    return "_".join(filter(None, plain))
+    return key
