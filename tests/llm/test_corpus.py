@@ -201,6 +201,18 @@ def test_shards_become_even_and_files_are_rewritten(spark, documents, odd_docume
     assert resharding.reshard(odd_documents, F.lit(0), shards=3).count() == odd_documents.count()
 
 
+def test_new_shards_hold_every_row_once(odd_documents, no_documents):
+    docs = odd_documents.unionByName(odd_documents.where("doc_id is null or doc_id = 7"))
+    found = resharding.resharded(docs, F.pmod(F.coalesce("block", F.lit(0)), F.lit(3)), shards=4)
+    assert Counter(found.select(docs.columns).collect()) == Counter(docs.collect())
+    places = defaultdict(list)
+    for r in found.collect():
+        places[r.shard].append(r.slot)
+    assert all(sorted(x) == list(range(len(x))) for x in places.values())
+    assert all("shard=" in x for x in found.inputFiles())
+    assert resharding.resharded(no_documents, F.lit(0)).isEmpty()
+
+
 def test_empty_tables(no_documents):
     assert exact_dedup.copies(no_documents).isEmpty()
     assert jaccard_join.similar_documents(no_documents).isEmpty()

@@ -58,11 +58,13 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Move a corpus from 12 shards, one or more sources in each, to 16 of equal size."""
-    source = F.crc32(F.coalesce("source", F.lit("")).cast("binary"))
-    plan = resharding.reshard(documents(spark, source_dir), F.pmod(source, F.lit(12)), shards=16)
-    return plan.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                       F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    """Move a corpus from 12 shards, one or more sources in each, to 16 of equal size; as read from the new files."""
+    old_shard = F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(12)).cast("int")
+    text = F.coalesce("text", F.lit(""))
+    return resharding.resharded(documents(spark, source_dir), old_shard, shards=16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+        old_shard.alias("old_shard"))
 
 
 def without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

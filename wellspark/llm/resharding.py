@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.llm.storage import free_name, running_total, written
+from wellspark.llm.storage import free_name, running_total, scratch, written
 
 
 def cheapest_flow(supply: Sequence[int], capacity: Sequence[int], cost: Sequence[Sequence[float]]) -> list[list[int]]:
@@ -85,21 +85,22 @@ def _move(rows: DataFrame, shard: str, size: str, order: list[Column], block: Co
 
 
 def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, capacity: list[int] | None = None,
-            cost: Sequence[Sequence[float]] | None = None, blocks: int = 256) -> DataFrame:
-    """One row per document: doc_id, size, text_crc32, old_shard, shard and slot (its place in the new shard).
+            cost: Sequence[Sequence[float]] | None = None, blocks: int = 256, key: str = "doc_id") -> DataFrame:
+    """One row per document: doc_id, ``key`` if that is another column, size, text_crc32, old_shard, shard and slot (its place in the new shard).
 
     ``docs`` needs doc_id and text; a document's size is its UTF-8 bytes plus 1, null texts counting as empty.
     ``old_shard`` is an integer from 0; ``capacity`` gives the new shards' bytes, equal by default, and ``cost``
     the price of a byte from each old to each new shard, 1 unless it stays.  Equal shards end up about as near to
-    each other as the shortest texts are long.  An empty table gives an empty result.
+    each other as the shortest texts are long.  ``key`` is for ``rewrite`` to find the rows by.  An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+    keys = list(dict.fromkeys(["doc_id", key]))
+    rows = docs.select(*keys, (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), old_shard.cast("int").alias("old_shard"))
     rows = written(rows.withColumn("shard", F.col("old_shard")), "shards")
     mixed = F.xxhash64("doc_id", "text_crc32")
     spread = F.pmod(F.shiftright(mixed, 40), F.lit(blocks))
-    by_hash = [mixed, F.col("doc_id")]
+    by_hash = [mixed, *map(F.col, keys)]
     if not rows.isEmpty():
         rows = written(_move(rows, "shard", "size", by_hash, spread, capacity, shards, cost), "shards")
         # Longest texts first, in blocks of like size, so that the shortest are in the ranges that move.
@@ -107,18 +108,34 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, capacity: list
         tail = [F.desc("size"), *by_hash]
         rows = written(_move(rows, "shard", "size", tail, short, capacity, shards, None), "shards")
     placed = running_total(rows.withColumn("block", spread), ["shard"], "block", by_hash, F.lit(1), "slot")
-    return placed.select("doc_id", "size", "text_crc32", "old_shard", "shard", "slot")
+    return placed.select(*keys, "size", "text_crc32", "old_shard", "shard", "slot")
 
 
-def rewrite(docs: DataFrame, plan: DataFrame, path: str) -> list[int]:
+def rewrite(docs: DataFrame, plan: DataFrame, path: str, key: str = "doc_id", whole: bool = False) -> list[int]:
     """Write the texts of all shards that ``plan`` changes to ``path``/shard=N; returns their numbers.
 
-    The other shards' files stay as they are.  doc_id must be unique.
+    The other shards' files stay as they are; ``whole`` writes all shards, for documents that have no files by shard
+    yet.  ``key`` must be unique and not null; if it isn't doc_id, the files leave it out.
     """
-    moved = plan.where("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
+    moved = plan.where(F.lit(whole) | (F.col("shard") != F.col("old_shard")))
+    moved = moved.select(F.explode(F.array("shard", "old_shard")).alias("shard"))
     touched = sorted(r[0] for r in moved.distinct().collect())  # at most the number of shards
-    kept = plan.where(F.col("shard").isin(touched)).select("doc_id", "shard", "slot")
-    (docs.drop("shard", "slot").join(kept, "doc_id")
-     .repartition("shard", F.floor(F.col("slot") / 100_000)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    kept = plan.where(F.col("shard").isin(touched)).select(key, "shard", "slot")
+    rows = docs.drop("shard", "slot").join(kept, key)
+    (rows.repartition("shard", F.floor(F.col("slot") / 10_000)).sortWithinPartitions("shard", "slot")
+     .select([c for c in rows.columns if c == "doc_id" or c != key]).write.partitionBy("shard").parquet(path))
     return touched
+
+
+def resharded(docs: DataFrame, old_shard: Column, shards: int = 16, capacity: list[int] | None = None,
+              cost: Sequence[Sequence[float]] | None = None) -> DataFrame:
+    """``docs`` written to new shards and read back from their files, with shard and slot; see ``reshard``.
+
+    Every row arrives once, also where doc_id is null or repeated.
+    """
+    key = free_name(docs, "row")
+    rows = written(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    path = scratch(docs.sparkSession, "resharded")
+    rewrite(rows, reshard(rows, old_shard, shards, capacity, cost, key=key), path, key, whole=True)
+    fields = docs.drop("shard", "slot").schema.add("slot", "long").add("shard", "integer")
+    return docs.sparkSession.read.schema(fields).parquet(path)
