@@ -109,6 +109,20 @@ def test_similar_documents_match_all_pairs(spark, documents, monkeypatch):
     assert kept == {class_id for class_id, _ in expected.values()}
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "a b"), (None, "A b"), (None, "only here"), (2, "a b"), (2, "only there"), (3, long), (3, long),
+            (None, long + " more"), (3, "not alike"), (None, "no id"), (None, "no id"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = [(None, "no id"), (None, "only here"), (2, "a b"), (2, "only there"), (3, "not alike"), (3, long)]
+    exact = exact_dedup.drop_copies(docs)
+    assert Counter(map(tuple, exact.collect())) == Counter([*alone, (None, long + " more"), (5, "")])
+    assert Counter(map(tuple, jaccard_join.drop_similar(exact).collect())) == Counter([*alone, (5, "")])
+    near = jaccard_join.drop_similar(docs)
+    assert Counter(map(tuple, near.collect())) == Counter(
+        [(1, "a b") if x == (2, "a b") else x for x in alone] + [(4, None), (5, "")])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, x) for x in range(101, 140)] + [(7000, 7000)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))

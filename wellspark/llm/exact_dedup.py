@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.llm.storage import written
+from wellspark.llm.storage import free_name, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -57,7 +57,14 @@ def copies(docs: DataFrame, salts: int = 32, digest: Callable[[Column], Column]
                         F.lower(F.hex("sha")).alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, salts: int = 32) -> DataFrame:
-    """The rows of ``docs`` without those whose text another row keeps; of rows alike in doc_id, all stay."""
-    dropped = copies(docs, salts).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each text: the one of the largest doc_id, or any one of several that share it.
+
+    Each task combines its own rows first, so a text costs no more than one row a task, however often it occurs.
+    """
+    text, digest, row = (free_name(docs, x) for x in ("same_text", "digest", "row"))
+    same = normalised(F.col("text"))
+    # The digest comes first, as it is quick to compare.
+    kept = docs.groupBy(sha256(same).alias(digest), same.alias(text)).agg(
+        F.max_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias(row))
+    return kept.select(f"{row}.*")

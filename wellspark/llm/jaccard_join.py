@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.components import components
-from wellspark.llm.storage import slices, written
+from wellspark.llm.storage import free_name, slices, written
 from wellspark.llm.words import Texts, mix, window_hashes
 
 POSITIONS = 64  #: minima of each class
@@ -260,10 +260,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
-    """The rows of ``docs`` with one document, that of the least doc_id, for each class of linked documents.
-
-    Rows without a doc_id stay, as do all rows that share the one that stays.
-    """
-    dropped = similar_documents(docs, threshold, words).where("doc_id != class_id").select(
-        F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs`` for each class of linked documents: one of the least doc_id, or of none if no row has any."""
+    number = free_name(docs, "number")
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    # Ids may be null or repeated; with the row's number they are neither, and sort as they should.
+    place = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(number).alias("number"))
+    found = similar_documents(rows.select(place.alias("doc_id"), "text"), threshold, words)
+    dropped = found.where("doc_id != class_id").select(F.col("doc_id.number").alias(number))
+    return rows.join(dropped, number, "left_anti").select(docs.columns)
