@@ -5,6 +5,9 @@ a secret key.  It keeps the form: digits stay digits, cards keep a valid check d
 the gender of their title.  The same value has the same surrogate in every document, and two values never share one:
 surrogates are drawn for the distinct values of the whole corpus, and a value whose surrogate is taken, or is itself
 a real value, draws again.
+
+Given names and surnames have surrogates of their own, whatever the title is spelled like, and other mentions of them
+in the same document are replaced too.
 """
 
 from __future__ import annotations
@@ -19,13 +22,18 @@ from wellspark.llm.storage import free_name, written
 
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
+#: A given name or surname; double names are two of them.
+PART = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+"
+INITIAL = r"(?<!\p{L})\p{Lu}\."
 #: Kinds in the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
-    "name": rf"\b(?:{FEMALE}|{MALE})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}"
+             r"|\([0-9]{2,5}\)[ -]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,2}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+             r"|0[0-9]{2,4}[ /-][0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2})(?![0-9])",
+    "name": rf"\b(?:{FEMALE}|{MALE})\b\.? (?:\p{{Lu}}\. ?)*{PART}(?:[ -](?:\p{{Lu}}\. ?)*{PART}){{0,3}}",
 }
 ANY = "|".join(f"(?:{x})" for x in PATTERNS.values())
 #: A text without any of these has no personal data; finding that out is far cheaper than trying the patterns.
@@ -129,6 +137,33 @@ def personal_values(text: Column) -> Column:
     return F.when(hint, F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(none)
 
 
+def _is_name(value: Column) -> Column:
+    return value.rlike(rf"^(?:{FEMALE}|{MALE})\.? ")
+
+
+def _bare(name: Column) -> Column:
+    """``name`` without its title."""
+    return F.regexp_replace(name, r"^\S+ ", "")
+
+
+def _units(value: Column) -> Column:
+    """What gets a surrogate of its own: each part of a name, behind one title for each gender, or the whole value."""
+    title = F.when(value.rlike(rf"^{FEMALE}\b"), "Mrs ").otherwise("Mr ")
+    return F.when(_is_name(value), F.transform(F.regexp_extract_all(_bare(value), F.lit(PART), 0),
+                                               lambda part: F.concat(title, part))).otherwise(F.array(value))
+
+
+def _mention(parts: Column) -> Column:
+    """Pattern of any of the names ``parts`` as a word of its own."""
+    return F.concat(F.lit(r"(?<!\p{L})(?:"), parts, F.lit(r")(?!\p{L})"))
+
+
+def _renamed(text: Column, names: Column, pairs: Column) -> Column:
+    """``text`` with the surrogates of all ``names``."""
+    return F.aggregate(names, text, lambda t, name: F.regexp_replace(
+        t, _mention(_bare(name)), _bare(F.try_element_at(pairs, name))))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column n_replaced, the number of places changed.
 
@@ -140,15 +175,29 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     clean = rows.where(F.size(found) == 0).withColumn(count, F.lit(0)).select(*docs.columns, count)
     # Documents with the same values share one row here, so a much copied text costs no more than another.
     lists = written(rows.where(F.size(found) > 0).select(found).distinct(), "values")
-    single = lists.select(found, F.explode(F.array_distinct(found)).alias("value"))
+    single = lists.select(found, F.explode(F.array_distinct(F.flatten(F.transform(found, _units)))).alias("value"))
     kind = F.lit("name")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     drawn = draw(single.select("value").distinct().withColumn("kind", kind), key)
     tables = (single.join(drawn, "value").groupBy(found)
               .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias(pairs)))
-    new = F.transform(found, lambda v: F.try_element_at(F.col(pairs), v))
-    text = F.array_join(F.zip_with(F.split("text", ANY), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    table = F.col(pairs)
+
+    def new(value: Column) -> Column:
+        initial = F.concat(_bare(F.try_element_at(table, F.get(_units(value), 0))).substr(1, 1), F.lit("."))
+        title = F.regexp_extract(value, r"^\S+ ", 0)
+        name = F.regexp_replace(_renamed(_bare(value), _units(value), table), F.lit(INITIAL), initial)
+        return F.when(_is_name(value), F.concat(title, name)).otherwise(F.try_element_at(table, value))
+
+    names = F.array_distinct(F.flatten(F.transform(F.filter(found, _is_name), _units)))
+    between = F.split("text", ANY)
+    any_name = _mention(F.array_join(F.transform(names, _bare), "|"))
+    mentions = F.when(F.size(names) > 0, F.aggregate(
+        between, F.lit(0), lambda n, part: n + F.regexp_count(part, any_name))).otherwise(0)
+    text = F.array_join(F.zip_with(F.transform(between, lambda part: _renamed(part, names, table)), F.concat(
+        F.transform(found, new), F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     changed = (rows.where(F.size(found) > 0).join(tables, found)
-               .withColumn("text", text).withColumn(count, F.size(found)).select(*docs.columns, count))
+               .select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
+                       (F.size(found) + mentions).alias(count)))
     return clean.unionByName(changed)
