@@ -18,6 +18,7 @@ class LexiconAutomaton:
 
     def __init__(self, terms: list[str]):
         letters = sorted(set("".join(terms)))
+        self.sizes = np.array([len(x) for x in terms], np.int64)
         self.symbols = np.zeros(0x10000, np.int32)  # 0: a letter that no term has
         for i, c in enumerate(letters, 1):
             if ord(c) < len(self.symbols):

@@ -51,11 +51,28 @@ class ToxicityModel:
     coefficients: np.ndarray
     window: int = 10
 
+    def _with_signs(self, texts: Texts, starts: np.ndarray, lengths: np.ndarray, of: np.ndarray,
+                    state: np.ndarray) -> np.ndarray:
+        """``state`` with the terms in which a digit or sign takes the place of a letter, at their first letters."""
+        if not len(self.automaton.sizes) or len(starts) < 2:
+            return state
+        ends, plain = starts + lengths, self.automaton.term[state] < 0
+        first = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (of[1:] == of[:-1]) & plain[1:] & plain[:-1]
+                               & texts.in_word[np.minimum(ends[:-1], len(texts.chars) - 1)])
+        whole = ends[first + 1] - starts[first]
+        found = self.automaton.states(texts.chars, starts[first], whole)
+        term = self.automaton.term[found]
+        same = (term >= 0) & (self.automaton.sizes[term] == whole)
+        state = state.copy()
+        state[first[same]] = found[same]
+        return state
+
     def features(self, raw: list[str]) -> np.ndarray:
         """One row per text: exact, misspelled and quoted finds, largest cluster, share of words, length."""
         texts = Texts(raw, fold_case=True)
         starts, lengths, of = letter_runs(texts)
         state = self.automaton.states(texts.chars, starts, lengths)
+        state = self._with_signs(texts, starts, lengths, of, state)
         hit = np.flatnonzero(self.automaton.term[state] >= 0)
         edits = self.automaton.edits[state[hit]]
         if edits.any():
