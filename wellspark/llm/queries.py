@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import (exact_dedup, jaccard_join, mixing, packing, perplexity, resharding, secret_scan,
-                           surrogates, token_store, toxicity)
+from wellspark.llm import (exact_dedup, jaccard_join, mixing, packing, perplexity, phrases, repeats, resharding,
+                           secret_scan, spelling, surrogates, token_store, toxicity)
 
 #: One large crawl beside curated sources: the crawl gives 30 % of the tokens, English 60 % of each domain.
 MIXTURE = mixing.Mixture(
@@ -77,3 +77,19 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = documents(spark, source_dir)
     return toxicity.score_toxicity(docs, toxicity.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word of seven letters or more that occurs twice, and the frequent word that it may be a misspelling of."""
+    return spelling.spelling_variants(documents(spark, source_dir))
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that occurred before."""
+    kept = repeats.drop_repeats(documents(spark, source_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(documents(spark, source_dir))

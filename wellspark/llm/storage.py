@@ -68,3 +68,23 @@ def running_total(df: DataFrame, group: list[str], block: str, order: list[Colum
             .join(starts, keys)
             .withColumn(name, F.col(name) + F.col(before))
             .drop(before))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of ``rows`` rows or more (the last may have fewer), cut only where ``key`` changes.
+
+    The batches must be sorted by ``key``, which is never null.
+    """
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        if n >= rows:
+            other = pc.index(pc.equal(batch.column(key), held[-1].column(key)[-1]), False).as_py()
+            if other >= 0:
+                yield pa.Table.from_batches([*held, batch.slice(0, other)])
+                batch, held, n = batch.slice(other), [], 0
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)

@@ -33,14 +33,19 @@ def _lower_table() -> np.ndarray:
 
 
 class Texts:
-    """Code points of several texts in one array, and the words in it."""
+    """Code points of several texts in one array, and the words in it.
 
-    def __init__(self, texts: list[str], fold_case: bool = False):
+    ``ascii_as`` holds 128 code points to read the first 128 characters as.
+    """
+
+    def __init__(self, texts: list[str], fold_case: bool = False, ascii_as: np.ndarray | None = None):
         joined = GAP.join([*texts, ""])
         self.chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
         if fold_case and len(self.chars):
             low = _lower_table()
             self.chars = np.where(self.chars < 0x10000, low[np.minimum(self.chars, 0xFFFF)], self.chars)
+        if ascii_as is not None:
+            self.chars = np.where(self.chars < 128, ascii_as[np.minimum(self.chars, 127)], self.chars)
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         #: First character of each text; each text is followed by the gap.
         self.starts = np.concatenate([[0], np.cumsum(self.lengths + len(GAP))[:-1]]).astype(np.int64)
