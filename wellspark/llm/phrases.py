@@ -5,18 +5,20 @@ a phrase lie together, and their number is its count.  A three-way quicksort ove
 it splits the pointers into those with a smaller, an equal and a larger word, and sorts the equal ones by the next word.
 A part with fewer pointers than a phrase needs is abandoned at once.
 
-Before that the places are dealt to tasks by their leading words.  Only places whose leading words are frequent are sent:
-the words are counted first, then pairs of frequent words, and equal places are combined before they are sent.
+Before that the places are dealt to tasks by their leading words.  Only words that may be part of a phrase are sent: the
+words are counted first, then pairs of frequent words, then runs of three in which both pairs are frequent.  Equal places
+are combined before they are sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ SORTED = 500_000  #: places that a task sorts at once
 _BREAKS = ".,;:!?"
 #: Reads A to Z as lower case, and signs that end a piece of text as line ends.
 _AS = np.array([10 if chr(i) in _BREAKS else i + 32 if 65 <= i <= 90 else i for i in range(128)], np.uint32)
+#: Phrases are told apart by 40 bits while only their frequent ones are sought, as shorter keys are sent faster.
+_SHORT = np.uint64((1 << 40) - 1)
 UNKNOWN = "und"
 
 
 class Places:
-    """The words of several texts: a key of each (its language is part of it), and of each pair of neighbours."""
+    """The words of several texts: a key of each (its language is part of it), and the piece of text it is in."""
 
     def __init__(self, texts: list[str], langs: list[str]):
         self.found = found = Texts(texts, ascii_as=_AS)
@@ -43,15 +47,31 @@ class Places:
         own = np.array([int.from_bytes(blake2b(str(x).encode(), digest_size=8).digest(), "little") for x in names], np.uint64)
         self.words = mix(found.word_hashes() ^ own[number][self.text])
         ends = (found.chars >= 10) & (found.chars <= 13)
-        piece = np.cumsum(ends)[found.word_start]
-        #: Whether the next word is in the same piece of text.
-        self.joined = np.append(piece[1:] == piece[:-1], False) if len(piece) else np.zeros(0, bool)
-        self.pairs = mix(self.words * np.uint64(3) + np.append(self.words[1:], np.uint64(0)))
+        self.piece = np.cumsum(ends)[found.word_start]
+
+    def grams(self, size: int) -> np.ndarray:
+        """A key of the ``size`` words from each place on; without meaning at the last ``size`` - 1 places."""
+        keys = self.words
+        for step in range(1, size):
+            keys = mix(keys * np.uint64(3) + np.roll(self.words, -step))
+        return keys
+
+    def possible(self, frequent: list[bytes]) -> np.ndarray:
+        """Whether the next words may be a frequent phrase, one word longer than the last ``frequent`` ones."""
+        size = len(frequent)
+        if not size or not len(self.words):
+            return np.ones(len(self.words), bool)
+        known = in_bits(frequent[-1], self.grams(size))
+        whole = np.zeros(len(known), bool)
+        whole[:len(known) - size] = self.piece[size:] == self.piece[:-size]
+        return known & np.roll(known, -1) & whole
 
     def strings(self, start: np.ndarray, count: np.ndarray) -> list[str]:
         """``count`` words from each ``start`` on, joined by one blank."""
         words, chars = self.found.word_start, self.found.chars
         stops = np.flatnonzero(~self.found.in_word)
+        if not len(start):
+            return []
         last = words[np.maximum(start + count - 1, 0)]
         end = np.where(count > 0, stops[np.searchsorted(stops, last)], 0)
         begin = np.where(count > 0, words[np.minimum(start, len(words) - 1)], 0)
@@ -60,16 +80,19 @@ class Places:
         return [" ".join(filter(None, x.split(" "))) if "  " in x else x for x in found]
 
 
-def _counted(docs: DataFrame, chosen: Callable[[Places], np.ndarray]) -> DataFrame:
-    """(key, n) of the keys that ``chosen`` picks from the places of each slice of texts."""
+def _frequent(docs: DataFrame, known: list[Broadcast], least: int) -> bytes:
+    """Bits of the phrases that occur ``least`` times, one word longer than the last ``known`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = [x.value for x in known]
         for batch in slices(batches):
             places = Places(batch.column("text").to_pylist(), batch.column("lang").to_pylist())
-            keys, n = np.unique(chosen(places), return_counts=True)
+            keys = places.grams(len(bits) + 1)[places.possible(bits)] & _SHORT
+            keys, n = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return key_bits(counts.where(F.col("n") >= least), F.col("key"))
 
 
 def places(docs: DataFrame, least: int) -> DataFrame:
@@ -78,37 +101,29 @@ def places(docs: DataFrame, least: int) -> DataFrame:
     ``lead`` is one word, or two with up to two more in ``rest``; an empty ``lead`` counts all words.  Places are left out,
     or have a shorter ``rest``, only where the words can't be part of a phrase that occurs ``least`` times.
     """
-    context = docs.sparkSession.sparkContext
-    words = _counted(docs, lambda x: x.words).where(F.col("n") >= least)
-    frequent = context.broadcast(key_bits(words, F.col("key")))
-
-    def pairs(x: Places) -> np.ndarray:
-        known = in_bits(frequent.value, x.words)
-        return x.pairs[x.joined & known & np.append(known[1:], False)] if len(known) else x.pairs
-
-    together = context.broadcast(key_bits(_counted(docs, pairs).where(F.col("n") >= least), F.col("key")))
+    known: list[Broadcast] = []
+    for _ in range(1, LONGEST):
+        known.append(docs.sparkSession.sparkContext.broadcast(_frequent(docs, known, least)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = [x.value for x in known]
         for batch in slices(batches):
             langs = batch.column("lang").to_pylist()
             x = Places(batch.column("text").to_pylist(), langs)
-            if not len(x.words):
-                continue
-            known = in_bits(frequent.value, x.words)
-            go_on = x.joined & in_bits(together.value, x.pairs)
-            size = known.astype(np.int64)  # words from each place on that may form a phrase
-            reach = known & go_on
-            for step in range(1, LONGEST):
-                size += reach
-                reach = reach & np.append(go_on[step:], np.zeros(min(step, len(go_on)), bool))
-            every = np.flatnonzero(known)
-            pair = np.flatnonzero(size > 1)
-            start = np.concatenate([every, pair])
-            count = np.concatenate([np.ones(len(every), np.int64), size[pair]])
-            key = x.words[start]
-            for step in range(1, LONGEST):
-                key = np.where(count > step, mix(key * np.uint64(3) + x.words[np.minimum(start + step, len(x.words) - 1)]), key)
-            _, some, n = np.unique(key ^ count.astype(np.uint64), return_index=True, return_counts=True)
+            size = np.zeros(len(x.words), np.int64)  # words from each place on that may be a phrase
+            keys = x.words
+            for length in range(1, LONGEST + 1):
+                grams = x.grams(length)
+                longer = (size == length - 1) & x.possible(bits[:length - 1])
+                if length < LONGEST:
+                    longer &= in_bits(bits[length - 1], grams)
+                size[longer] = length
+                keys = np.where(longer, grams, keys)
+            single, pair = np.flatnonzero(size), np.flatnonzero(size > 1)
+            start = np.concatenate([single, pair])
+            count = np.concatenate([np.ones(len(single), np.int64), size[pair]])
+            keys = np.concatenate([x.words[single], keys[pair]])
+            _, some, n = np.unique(keys, return_index=True, return_counts=True)
             start, count = start[some], count[some]
             lead = np.minimum(count, 2)
             totals = np.bincount(x.text, minlength=len(langs))
@@ -210,7 +225,11 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     inner = inner.groupBy("lang", part(F.col("at"), F.col("size")).alias("phrase")).agg(F.max("a").alias("longer"))
     part_of = _exact(F.col("longer")) * 100 >= _exact(F.col("a")) * 80
     kept = scored.join(inner, ["lang", "phrase"], "left").where(~F.coalesce(part_of, F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    # The best of each block of a language first, so that no task sorts all its phrases.
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    blocks = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    kept = kept.withColumn("rank", F.row_number().over(blocks)).where(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*order)
     totals = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
     return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n",

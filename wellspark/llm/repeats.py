@@ -99,13 +99,20 @@ def first_of_equal(docs: DataFrame, window: int, repeated: bytes, frequent: byte
     The others are known to be repeats: their rows have no words.
     """
     sent = docs.sparkSession.sparkContext.broadcast((repeated, frequent))
-    ids = dict(docs.dtypes)["doc_id"]
+    ids, most = dict(docs.dtypes)["doc_id"], HELD
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, frequent = sent.value
         held: dict[bytes, tuple] = {}
         known: list[tuple] = []
 
+        def repeat(place: tuple) -> None:
+            """Note a known repeat: joined to the one before it if they touch, and dealt by its text."""
+            _, doc, start, count = place
+            if known and known[-1][1] == doc and known[-1][2] + known[-1][3] == start:
+                start, count = known[-1][2], known.pop()[3] + count
+            known.append((doc[2], doc, start, count))
+
         def rows() -> pa.RecordBatch:
             every = [(*place, words) for words, place in held.items()] + [(*place, None) for place in known]
             keys, docs, starts, counts, words = zip(*every) if every else [()] * 5
@@ -128,11 +135,11 @@ def first_of_equal(docs: DataFrame, window: int, repeated: bytes, frequent: byte
                 words, now = found.words[a:b].tobytes(), (key, order[i], start, count)
                 other = held.setdefault(words, now)
                 if other < now:
-                    known.append(now)
+                    repeat(now)
                 elif now < other:
-                    known.append(other)
+                    repeat(other)
                     held[words] = now
-            if len(held) + len(known) > HELD:
+            if len(held) + len(known) > most:
                 yield rows()
                 held.clear()
                 known.clear()
@@ -195,9 +202,14 @@ def subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         head = np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(node) else np.zeros(0, np.int64)
         later = at > np.repeat(at[head], np.diff(np.append(head, len(node))))
         of, place = of[later], place[later]
+        order = np.lexsort([place, of])  # windows that follow one another make one row
+        of, place = of[order], place[order]
+        edge = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
+        count = np.diff(np.append(edge, len(of)))
+        of, place = of[edge], place[edge]
         rows = table.select(["doc_id", "digest"]).take(pa.array(of)).combine_chunks()
-        begin, one = pa.array((start[of] + place).astype(np.int32)), pa.array(np.ones(len(of), np.int32))
-        yield from pa.table([*rows.columns, begin, one], names=names).to_batches()
+        begin, count = (pa.array(x.astype(np.int32)) for x in (start[of] + place, count))
+        yield from pa.table([*rows.columns, begin, count], names=names).to_batches()
 
 
 def digest_of(text: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,18 +116,33 @@ def rewrite(docs: DataFrame, plan: DataFrame, path: str, key: str = "doc_id", wh
     """Write the texts of all shards that ``plan`` changes to ``path``/shard=N; returns their numbers.
 
     The other shards' files stay as they are; ``whole`` writes all shards, for documents that have no files by shard
-    yet.  ``key`` must be unique and not null; if it isn't doc_id, the files leave it out.
+    yet.  ``key`` must be unique and not null; if it isn't doc_id, the files leave it out.  The texts are shuffled once:
+    each task writes its rows of every shard, in the order of their slots.
     """
     moved = plan.where(F.lit(whole) | (F.col("shard") != F.col("old_shard")))
     moved = moved.select(F.explode(F.array("shard", "old_shard")).alias("shard"))
     touched = sorted(r[0] for r in moved.distinct().collect())  # at most the number of shards
     kept = plan.where(F.col("shard").isin(touched)).select(key, "shard", "slot")
     rows = docs.drop("shard", "slot").join(kept, key)
-    (rows.repartition("shard", F.floor(F.col("slot") / 10_000)).sortWithinPartitions("shard", "slot")
-     .select([c for c in rows.columns if c == "doc_id" or c != key]).write.partitionBy("shard").parquet(path))
+    columns = [c for c in rows.columns if c == "doc_id" or c != key]
+    rows.sortWithinPartitions("shard", "slot").select(columns).write.partitionBy("shard").parquet(path)
     return touched
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that is different in every row and stays the same whenever it is computed.
+
+    That is the row's place in its Parquet file.  Other tables are written with row numbers first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        rows = docs.select("*", place.alias(name))
+        rows.schema
+    except AnalysisException:
+        return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    return rows
+
+
 def resharded(docs: DataFrame, old_shard: Column, shards: int = 16, capacity: list[int] | None = None,
               cost: Sequence[Sequence[float]] | None = None) -> DataFrame:
     """``docs`` written to new shards and read back from their files, with shard and slot; see ``reshard``.
@@ -134,7 +150,7 @@ def resharded(docs: DataFrame, old_shard: Column, shards: int = 16, capacity: li
     Every row arrives once, also where doc_id is null or repeated.
     """
     key = free_name(docs, "row")
-    rows = written(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    rows = numbered(docs, key)
     path = scratch(docs.sparkSession, "resharded")
     rewrite(rows, reshard(rows, old_shard, shards, capacity, cost, key=key), path, key, whole=True)
     fields = docs.drop("shard", "slot").schema.add("slot", "long").add("shard", "integer")
