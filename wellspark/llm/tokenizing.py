@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import chain
+from itertools import chain, islice
 
 from tokenizers import Tokenizer
 
@@ -73,7 +73,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, with the end id behind them."""
         if len(self.after_blank) + len(self.plain) > self.remembered:
-            self.after_blank.clear()
+            # Frequent pieces turn up early, so the first ones are worth keeping.
+            self.after_blank = dict(islice(self.after_blank.items(), self.remembered // 2))
             self.plain.clear()
         cut = [_CUT.split(x) if _ODD_BLANK.search(x) else x.split(" ") for x in texts]
         firsts = [x.pop(0) for x in cut]
@@ -86,11 +87,11 @@ class Encoder:
         return [self.plain[first] + b"".join(map(known, rest)) + end for first, rest in zip(firsts, cut)]
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = 1_400_000) -> Encoder:
     """This worker process's encoder for a tokenizer file; later tasks find its pieces remembered."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, remembered) not in _encoders:
+        _encoders[path, remembered] = Encoder(path, remembered)
+    return _encoders[path, remembered]
