@@ -31,8 +31,8 @@ SORTED = 500_000  #: places that a task sorts at once
 _BREAKS = ".,;:!?"
 #: Reads A to Z as lower case, and signs that end a piece of text as line ends.
 _AS = np.array([10 if chr(i) in _BREAKS else i + 32 if 65 <= i <= 90 else i for i in range(128)], np.uint32)
-#: Phrases are told apart by 40 bits while only their frequent ones are sought, as shorter keys are sent faster.
-_SHORT = np.uint64((1 << 40) - 1)
+#: Phrases are told apart by 36 bits while only their frequent ones are sought, as shorter keys are sent faster.
+_SHORT = np.uint64((1 << 36) - 1)
 UNKNOWN = "und"
 
 
@@ -72,9 +72,7 @@ class Places:
         stops = np.flatnonzero(~self.found.in_word)
         if not len(start):
             return []
-        last = words[np.maximum(start + count - 1, 0)]
-        end = np.where(count > 0, stops[np.searchsorted(stops, last)], 0)
-        begin = np.where(count > 0, words[np.minimum(start, len(words) - 1)], 0)
+        begin, end = words[start], stops[np.searchsorted(stops, words[start + count - 1])]
         text = np.where(chars == 9, 32, chars).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
         found = [text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
         return [" ".join(filter(None, x.split(" "))) if "  " in x else x for x in found]
@@ -96,10 +94,11 @@ def _frequent(docs: DataFrame, known: list[Broadcast], least: int) -> bytes:
 
 
 def places(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, lead, rest, n): the places to sort, equal ones combined.
+    """(lang, words, n): the places to sort, equal ones combined.
 
-    ``lead`` is one word, or two with up to two more in ``rest``; an empty ``lead`` counts all words.  Places are left out,
-    or have a shorter ``rest``, only where the words can't be part of a phrase that occurs ``least`` times.
+    Each place counts once by its first word, and once by its first two with up to two more; no words at all count every
+    word.  Places are left out, or have fewer words, only where the others can't be part of a phrase that occurs ``least``
+    times.
     """
     known: list[Broadcast] = []
     for _ in range(1, LONGEST):
@@ -125,16 +124,13 @@ def places(docs: DataFrame, least: int) -> DataFrame:
             keys = np.concatenate([x.words[single], keys[pair]])
             _, some, n = np.unique(keys, return_index=True, return_counts=True)
             start, count = start[some], count[some]
-            lead = np.minimum(count, 2)
             totals = np.bincount(x.text, minlength=len(langs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*(langs[i] for i in x.text[start].tolist()), *langs], pa.string()),
-                 pa.array([*x.strings(start, lead), *[""] * len(langs)], pa.string()),
-                 pa.array([*x.strings(start + lead, count - lead), *[""] * len(langs)], pa.string()),
-                 pa.array(np.concatenate([n, totals]))], ["lang", "lead", "rest", "n"])
+                 pa.array([*x.strings(start, count), *[""] * len(langs)], pa.string()),
+                 pa.array(np.concatenate([n, totals]))], ["lang", "words", "n"])
 
-    return (docs.mapInArrow(rows, "lang string, lead string, rest string, n long")
-            .groupBy("lang", "lead", "rest").agg(F.sum("n").alias("n")))
+    return docs.mapInArrow(rows, "lang string, words string, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def equal_parts(words: np.ndarray, n: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -184,8 +180,11 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
                 ["lang", "phrase", "f"])
 
     found = written(places(docs, least), "places")
-    sums = found.where("lead = ''").select("lang", F.lit("").alias("phrase"), F.col("n").alias("f"))
-    dealt = found.where("lead != ''").withColumn("route", F.xxhash64("lang", "lead"))
+    sums = found.where("words = ''").select("lang", F.lit("").alias("phrase"), F.col("n").alias("f"))
+    lead = F.substring_index("words", " ", 2)
+    dealt = found.where("words != ''").select(
+        F.xxhash64("lang", lead).alias("route"), "lang", lead.alias("lead"),
+        F.substring("words", F.char_length(lead) + 2, F.char_length("words")).alias("rest"), "n")
     return sums.unionByName(dealt.repartition("route").sortWithinPartitions("route")
                             .mapInArrow(count, "lang string, phrase string, f long"))
 
