@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets as secrets_of
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,13 @@ def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text of every document with surrogates for personal data.  Set CORPUS_SURROGATE_KEY to a secret of your own."""
+    """Text of every document with surrogates for personal data.
+
+    CORPUS_SURROGATE_KEY holds the secret key.  Without it every call draws one of its own, so that the surrogates of two
+    calls differ and nobody can match values to them.
+    """
     docs = documents(spark, source_dir).select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get("CORPUS_SURROGATE_KEY", "not a secret"))
+    return surrogates.replace_personal_data(docs, os.environ.get("CORPUS_SURROGATE_KEY") or secrets_of.token_hex(32))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

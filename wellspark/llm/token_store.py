@@ -71,7 +71,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     stored = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
     kind = dict(stored.dtypes)["doc_id"]
     rows = written(stored.mapInArrow(digest, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long"), "index")
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    # One row per file, by the number in its name, which has more than five digits in large tables.
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start")))
     inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
