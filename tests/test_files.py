@@ -41,10 +41,12 @@ def test_catalogue_answers_do_not_affect_each_other(spark):
     good = '{"success": true, "result": {"resources": [null, 3, %s]}}'
     answers = spark.createDataFrame([
         (1, good % ", ".join(entry % x for x in (("a", "2013 2016", "old"), ("b", "2016", "new"), ("c", "2012", "no")))),
-        (2, "<html>error</html>"), (3, None), (4, '{"success": false}'), (5, '{"success": true, "result": {}}')],
+        (2, "<html>error</html>"), (3, None), (4, '{"success": false}'), (5, '{"success": true, "result": {}}'),
+        (6, (good % entry % ("d", "2017", "text")).replace("true", '"true"')),
+        (7, (good % entry % ("e", "2018", "number")).replace("true", "1"))],
         "response_id long, body string")
     assert [tuple(r) for r in catalog.catalog_json_discover(answers).collect()] == [(1, 2016, "http://x/new")]
-    assert sorted(r[0] for r in catalog.answers_without_address(answers).collect()) == [2, 3, 4, 5]
+    assert sorted(r[0] for r in catalog.answers_without_address(answers).collect()) == [2, 3, 4, 5, 6, 7]
 
 
 def test_any_number_of_reservoir_categories(spark):

@@ -1,10 +1,10 @@
 """Per-well monthly series and forecasting features.
 
-All per-well work shares one partitioning: the fact is hash-partitioned once on
-the well key and every later aggregate and window (first date, lags, rolling
-statistics, zero streak, latest rows) reuses it, so a feature table costs one
-shuffle.  A well's rows are bounded by the number of months it reported, so a
-per-well window never grows with the number of wells.
+The fact is summed per well and month before it is partitioned by well, so lines
+without a well name, which count as one well and may be very many, become one row
+a month like any other well's.  Every later window (first date, lags, rolling
+statistics, zero streak, latest rows) reuses that partitioning, and none holds more
+rows than there are months.
 
 Lags and rolling windows count rows, not calendar months: a missing month is
 skipped over, never filled.
@@ -52,12 +52,11 @@ def monthly_well_series(fact: DataFrame, start: str | None = WINDOW_START, end:
     check_target(measure)
     if first_date not in ("history", "window"):
         raise ValueError("first_date must be 'history' or 'window'")
-    # Depth becomes double before the one shuffle on the well key, so every later
+    # Depth becomes double before the shuffle on the well key, so every later
     # window partitions on exactly the same columns (decimal(12,2) to double is one-to-one).
     per_month = (
         fact.select("nombre_pozo", "tipo_reservorio", F.col("profundidad").cast("double").alias("profundidad"),
                     "fecha", measure)
-        .repartition(*WELL_KEY)
         .groupBy(*WELL_KEY, "fecha")
         .agg(F.sum(measure).cast("double").alias("target"))
     )
@@ -104,9 +103,9 @@ def top_wells_by_target(series: DataFrame, n: int | None = 1000, include_history
 def restrict_to_wells(df: DataFrame, wells: DataFrame) -> DataFrame:
     """Rows of ``df`` whose well is in ``wells`` (null depth equal to null).
 
-    ``wells`` is a top-n list, so its size is bounded by n and it is broadcast.
+    ``wells`` may have any size: Spark broadcasts a short list and shuffles a long one.
     """
-    keys = F.broadcast(wells.select(*[F.col(c).alias(f"_w_{c}") for c in WELL_KEY]))
+    keys = wells.select(*[F.col(c).alias(f"_w_{c}") for c in WELL_KEY])
     cond = None
     for c in WELL_KEY:
         term = df[c].eqNullSafe(keys[f"_w_{c}"])

@@ -3,8 +3,8 @@
 Every view takes the fact (one row per grain, see ``star.resolve_fact``) and
 returns a DataFrame.  Sums stay decimal (exact, order independent); ratios are
 computed in double and are null when the denominator is zero.  The reporting
-window is applied by ``in_window`` so that Parquet min/max statistics and the
-(anio, mes) partitions of a written fact can prune the scan.
+window is applied by ``in_window`` so that Parquet min/max statistics can prune
+the scan.
 """
 
 from __future__ import annotations

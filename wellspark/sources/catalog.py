@@ -36,7 +36,9 @@ def catalog_json_discover(answers: DataFrame, min_year: int = MIN_FILE_YEAR, max
     """(response_id, anio, url) from catalogue answers in JSON; answers that can't be read give no row."""
     body = F.expr("try_parse_json(body)")
     good = answers.select("response_id", body.alias("b")).where(
-        F.expr("try_variant_get(b, '$.success', 'boolean')"))
+        # Text and numbers would be read as true, too.
+        F.expr("schema_of_variant(try_variant_get(b, '$.success', 'variant')) = 'BOOLEAN'")
+        & F.expr("try_variant_get(b, '$.success', 'boolean')"))
     listed = good.select("response_id", F.posexplode(F.expr("try_variant_get(b, '$.result.resources', 'array<variant>')")))
     entries = listed.where(F.expr("schema_of_variant(col)").startswith("OBJECT"))
     parts = {"resource_id": "id", "name": "name", "description": "description", "format": "format", "url": "url"}
