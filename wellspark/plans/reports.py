@@ -91,13 +91,17 @@ def basin_yearly_water_cut(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.basin_yearly_water_cut(views.well_monthly_water_cut(fact(spark, source_dir)))
 
 
-def basin_metrics_answer(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = fact(spark, source_dir)
+def basin_metrics_of(f: DataFrame) -> DataFrame:
+    """The nested metrics of every basin in a fact."""
     return views.basin_metrics_answer(
         views.basin_yearly_oil_per_well(f), views.well_monthly_water_cut(f), views.secondary_recovery_monthly(f), f
     )
 
 
+def basin_metrics_answer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return basin_metrics_of(fact(spark, source_dir))
+
+
 def well_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.well_activity_span(fact(spark, source_dir))
 

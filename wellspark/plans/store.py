@@ -61,7 +61,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
-                 partition_by: list[str] | None = None) -> DataFrame:
+                 partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Read table ``name`` for these inputs, writing it first if it is not there yet.
 
     The table is written to a unique temporary folder and renamed into place, so
@@ -71,7 +71,7 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
     path = os.path.join(shared_dir(spark), "wellspark", "tables", f"{name}-{input_fingerprint(spark, inputs)}")
     if not exists(spark, path):
         tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-        writer = build().write.mode("overwrite")
+        writer = build().write.mode("overwrite").options(**options or {})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(tmp)
