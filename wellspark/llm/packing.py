@@ -37,11 +37,11 @@ class Limits:
 def pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of each piece of at most ``size`` tokens."""
 
-    # Packing often follows other work in the same processes, so its store of pieces is small (about 50 MB).
+    # Packing often follows other work in the same processes, so its store of pieces is small (about 90 MB).
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, of = [], []
-            for at, ids in enumerate(encoder(tokenizer, 200_000).encode(batch.column("text").to_pylist())):
+            for at, ids in enumerate(encoder(tokenizer, 400_000).encode(batch.column("text").to_pylist())):
                 n, start = len(ids) // ID_BYTES, 0
                 end = (n - 1) % size + 1
                 for piece in range((n + size - 1) // size):

@@ -74,7 +74,7 @@ class Encoder:
         """The ids of each text, with the end id behind them."""
         if len(self.after_blank) + len(self.plain) > self.remembered:
             # Frequent pieces turn up early, so the first ones are worth keeping.
-            self.after_blank = dict(islice(self.after_blank.items(), self.remembered // 2))
+            self.after_blank = dict(islice(self.after_blank.items(), self.remembered // 5))
             self.plain.clear()
         cut = [_CUT.split(x) if _ODD_BLANK.search(x) else x.split(" ") for x in texts]
         firsts = [x.pop(0) for x in cut]
