@@ -34,14 +34,13 @@ class Limits:
     cost: int = 1024 * 1024
 
 
-def pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, size: int, remembered: int) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of each piece of at most ``size`` tokens."""
 
-    # Packing often follows other work in the same processes, so its store of pieces is small (about 90 MB).
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, of = [], []
-            for at, ids in enumerate(encoder(tokenizer, 400_000).encode(batch.column("text").to_pylist())):
+            for at, ids in enumerate(encoder(tokenizer, remembered).encode(batch.column("text").to_pylist())):
                 n, start = len(ids) // ID_BYTES, 0
                 end = (n - 1) % size + 1
                 for piece in range((n + size - 1) // size):
@@ -92,13 +91,15 @@ def best_fit(lengths: np.ndarray, limits: Limits, weights: tuple[float, float, f
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, limits: Limits = Limits(),
-         weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm", group: int = 8192) -> DataFrame:
+         weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm", group: int = 8192,
+         remembered: int = 400_000) -> DataFrame:
     """One row per piece with its ``sequence_id`` and ``offset``; ``docs`` needs doc_id and text.
 
-    ``group`` is the number of pieces packed together.  Null and empty texts are documents of the end id alone.
+    ``remembered`` words keep their token ids in each worker process, about 230 bytes each: more of them save time, fewer
+    leave memory to other work in the same processes.  ``group`` is the number of pieces packed together.  Null and empty texts are documents of the end id alone.
     Rows that share a doc_id are packed as separate documents.  An empty table gives an empty result.
     """
-    cut = written(pieces(docs, tokenizer or tokenizer_file(), limits.tokens), "pieces")
+    cut = written(pieces(docs, tokenizer or tokenizer_file(), limits.tokens, remembered), "pieces")
     whole = F.col("length") == limits.tokens
     groups = max(1, -(-cut.where(~whole).count() // group))
     # Sequence ids: whole pieces count up from 0 below 2**62, packed groups have 2**32 ids each from there.

@@ -40,7 +40,7 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens: the place of every piece of every document."""
-    return packing.pack(documents(spark, source_dir))
+    return packing.pack(documents(spark, source_dir), remembered=1_400_000)
 
 
 def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
