@@ -269,7 +269,7 @@ def next_month_features(series: DataFrame) -> DataFrame:
     return next_month_rows(series).withColumn("profundidad", F.coalesce("profundidad", F.lit(0.0))).drop("historia")
 
 
-def _month_number(date: str) -> Column:
+def month_number(date: str) -> Column:
     return 12 * F.year(date) + F.month(date)
 
 
@@ -278,7 +278,7 @@ def missing_report_months(fact: DataFrame) -> DataFrame:
     months = fact.select("nombre_pozo", "tipo_reservorio", F.col("profundidad").cast("double").alias("profundidad"),
                          F.trunc("fecha", "month").alias("reported")).distinct()
     following = F.lead("reported").over(Window.partitionBy(*WELL_KEY).orderBy("reported"))
-    gaps = months.withColumn("next", following).withColumn("meses", _month_number("next") - _month_number("reported") - 1)
+    gaps = months.withColumn("next", following).withColumn("meses", month_number("next") - month_number("reported") - 1)
     return gaps.where(F.col("meses") > 0).select(
         *WELL_KEY, F.add_months("reported", 1).alias("desde"), F.add_months("next", -1).alias("hasta"),
         F.col("meses").cast("int").alias("meses"))
@@ -289,7 +289,7 @@ def well_decline_rate(series: DataFrame) -> DataFrame:
 
     Months without production don't count; wells need production in three calendar months.
     """
-    producing = series.where(F.col("target") > 0).withColumn("_month", _month_number("fecha"))
+    producing = series.where(F.col("target") > 0).withColumn("_month", month_number("fecha"))
     first = F.min("_month").over(Window.partitionBy(*WELL_KEY))
     level, month = F.ln("target"), F.col("_m").cast("double")
     fits = producing.withColumn("_m", F.col("_month") - first).groupBy(*WELL_KEY).agg(

@@ -20,7 +20,7 @@ from wellspark.session import shared_dir
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
 
-def _inputs(source_dir: str) -> list[str]:
+def report_inputs(source_dir: str) -> list[str]:
     return [table_path(source_dir, "well_reports"), table_path(source_dir, "company_aliases")]
 
 
@@ -32,14 +32,14 @@ def prepared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     reports and the export all read them instead of parsing again.
     """
     return store.materialized(
-        spark, "prepared_lines", _inputs(source_dir),
+        spark, "prepared_lines", report_inputs(source_dir),
         lambda: prepare.prepare_lines(read_reports(spark, source_dir), read_aliases(spark, source_dir)),
     )
 
 
 def file_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact sums per source file and fact grain, written once per input state."""
-    return store.materialized(spark, "file_sums", _inputs(source_dir),
+    return store.materialized(spark, "file_sums", report_inputs(source_dir),
                               lambda: star.batch_sums(prepared_lines(spark, source_dir)))
 
 
@@ -50,7 +50,7 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     report over the same input reuses it.
     """
     return store.materialized(
-        spark, "fact_natural", _inputs(source_dir),
+        spark, "fact_natural", report_inputs(source_dir),
         lambda: star.resolve_sums(star.loadable(file_sums(spark, source_dir))).drop("file_year"),
     )
 
@@ -212,5 +212,5 @@ def quarantine_bad_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_production_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly totals that dashboards read, written once per input state."""
-    return store.materialized(spark, "monthly_rollup", _inputs(source_dir),
+    return store.materialized(spark, "monthly_rollup", report_inputs(source_dir),
                               lambda: views.monthly_production_rollup(fact(spark, source_dir)))
