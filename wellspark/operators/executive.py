@@ -55,6 +55,11 @@ def latest_month_oil(fact: DataFrame) -> DataFrame:
     )
 
 
+def latest_month(fact: DataFrame) -> DataFrame:
+    """Rows of the last calendar month that a fact has."""
+    return _at_max(fact, F.trunc("fecha", "month"), "_latest").drop("_latest")
+
+
 def latest_month_uptime(uptime: DataFrame) -> DataFrame:
     period = F.col("anio") * 100 + F.col("mes")
     rows = _at_max(uptime, period, "_max_periodo")
@@ -64,16 +69,16 @@ def latest_month_uptime(uptime: DataFrame) -> DataFrame:
 
 def company_uptime_heatmap(uptime: DataFrame, n: int = 15) -> DataFrame:
     """Mean uptime per top company and period, 0.0 where the company has no row."""
-    totals = uptime.groupBy("nombre_empresa").agg(F.sum("tef_total").alias("_tef"))
-    top = totals.orderBy(F.col("_tef").desc(), F.col("nombre_empresa").asc()).limit(n).select("nombre_empresa")
-    rows = uptime.join(F.broadcast(top), "nombre_empresa", "inner").withColumn(
-        "periodo", F.format_string("%04d-%02d", F.col("anio"), F.col("mes")))
-    periods = sorted(r["periodo"] for r in rows.select("periodo").distinct().collect())
-    if not periods:
-        return rows.select("nombre_empresa", "periodo", F.col("uptime_pct")).where(F.lit(False))
-    wide = rows.groupBy("nombre_empresa").pivot("periodo", periods).agg(F.avg("uptime_pct"))
-    long = wide.unpivot("nombre_empresa", periods, "periodo", "uptime_pct")
-    return long.select("nombre_empresa", "periodo", F.coalesce("uptime_pct", F.lit(0.0)).alias("uptime_pct"))
+    period = F.format_string("%04d-%02d", F.col("anio"), F.col("mes"))
+    months = uptime.groupBy("nombre_empresa", period.alias("periodo")).agg(
+        F.sum("tef_total").alias("_tef"), F.avg("uptime_pct").alias("_uptime"))
+    companies = months.groupBy("nombre_empresa").agg(  # bounded by the calendar
+        F.sum("_tef").alias("_tef"), F.map_from_entries(F.collect_list(F.struct("periodo", "_uptime"))).alias("_months"))
+    top = companies.orderBy(F.col("_tef").desc(), F.col("nombre_empresa").asc()).limit(n)
+    # At most n rows: a whole-frame window over them stays tiny.
+    known = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_months")).over(Window.partitionBy())))
+    return top.withColumn("_known", known).select("nombre_empresa", "_months", F.explode("_known").alias("periodo")).select(
+        "nombre_empresa", "periodo", F.coalesce(F.col("_months")[F.col("periodo")], F.lit(0.0)).alias("uptime_pct"))
 
 
 def top_water_cut_basins(yearly: DataFrame, n: int = 10) -> DataFrame:

@@ -3,22 +3,27 @@
 Every view takes the fact (one row per grain, see ``star.resolve_fact``) and
 returns a DataFrame.  Sums stay decimal (exact, order independent); ratios are
 computed in double and are null when the denominator is zero.  The reporting
-window is applied by ``in_window`` so that Parquet min/max statistics can prune
-the scan.
+window is applied by ``in_window``, which also chooses the partitions of a written
+fact, so that a report of one year reads that year's files alone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numbers import ratio
 from wellspark.operators.ordering import ranked_running_sum
-from wellspark.schema import MEASURES, SUM_TYPE, WELL_KEY, WINDOW_END, WINDOW_START
+from wellspark.schema import FACT_YEAR, MEASURES, SUM_TYPE, WELL_KEY, WINDOW_END, WINDOW_START
 
 
 def in_window(fact: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """Fact rows with start <= fecha < end."""
+    if FACT_YEAR in fact.columns:
+        last = dt.date.fromisoformat(end) - dt.timedelta(days=1)
+        fact = fact.where(F.col(FACT_YEAR).between(dt.date.fromisoformat(start).year, last.year)).drop(FACT_YEAR)
     return fact.where((F.col("fecha") >= F.lit(start).cast("date")) & (F.col("fecha") < F.lit(end).cast("date")))
 
 
@@ -27,6 +32,11 @@ def well_id() -> F.Column:
     return F.struct(*WELL_KEY)
 
 
+def is_active() -> F.Column:
+    """Whether a fact row shows a well at work."""
+    return (F.col("prod_pet") > 0) | (F.col("prod_gas") > 0) | (F.col("tef") > 0)
+
+
 def _sum(col: str, alias: str) -> F.Column:
     return F.sum(col).cast(SUM_TYPE).alias(alias)
 
@@ -34,10 +44,9 @@ def _sum(col: str, alias: str) -> F.Column:
 def basin_yearly_oil_per_well(fact: DataFrame) -> DataFrame:
     """Yearly oil per basin, active wells, and oil per active well."""
     f = in_window(fact)
-    active = (F.col("prod_pet") > 0) | (F.col("prod_gas") > 0) | (F.col("tef") > 0)
     agg = f.groupBy(F.year("fecha").alias("anio"), "cuenca").agg(
         _sum("prod_pet", "prod_pet_acum"),
-        F.count_distinct(F.when(active, well_id())).alias("pozos_activos"),
+        F.count_distinct(F.when(is_active(), well_id())).alias("pozos_activos"),
     )
     return agg.withColumn("ratio_rentabilidad", ratio(F.col("prod_pet_acum"), F.col("pozos_activos")))
 
@@ -47,7 +56,6 @@ def monthly_production_rollup(fact: DataFrame) -> DataFrame:
     places = ["cuenca", "provincia", "yacimiento"]
     month = ["anio", "mes"]
     f = in_window(fact).withColumns({"anio": F.year("fecha"), "mes": F.month("fecha")})
-    active = (F.col("prod_pet") > 0) | (F.col("prod_gas") > 0) | (F.col("tef") > 0)
     levels = {"total": [], "cuenca": places[:1], "provincia": places[:2], "yacimiento": places,
               "empresa": ["nombre_empresa"]}
     members = [*places, "nombre_empresa"]
@@ -56,7 +64,7 @@ def monthly_production_rollup(fact: DataFrame) -> DataFrame:
         level = F.when(F.grouping(column) == 0, name).otherwise(level)
     totals = f.groupingSets([[*month, *columns] for columns in levels.values()], *month, *members).agg(
         level.alias("nivel"), *[_sum(m, m) for m in MEASURES],
-        F.count_distinct(F.when(active, well_id())).alias("pozos_activos"))
+        F.count_distinct(F.when(is_active(), well_id())).alias("pozos_activos"))
     return totals.select(*month, "nivel", *members, *MEASURES, "pozos_activos")
 
 

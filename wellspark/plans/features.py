@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wellspark.functions import rules
 from wellspark.operators import inventory, series
-from wellspark.plans.reports import fact
+from wellspark.plans import store
+from wellspark.plans.reports import fact, report_inputs
 from wellspark.schema import WELL_KEY
 
 TRAINING_START = "2020-01-01"
@@ -72,11 +73,14 @@ def training_frame(fact_df: DataFrame, top_n: int | None = TRAINING_TOP_N, start
 
 
 def modelling_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    return training_frame(fact(spark, source_dir))
+    """The modelling frame, written once per input state (it feeds several fits)."""
+    return store.materialized(spark, "modelling_frame", report_inputs(source_dir),
+                              lambda: training_frame(fact(spark, source_dir)))
 
 
 def time_series_folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.time_series_folds(training_frame(fact(spark, source_dir)))
+    return store.materialized(spark, "folds", report_inputs(source_dir),
+                              lambda: series.time_series_folds(modelling_frame(spark, source_dir)))
 
 
 def next_month_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,26 +19,10 @@ from pyspark.sql import functions as F
 from wellspark.functions import rules
 from wellspark.operators import executive, forecast, inventory, series, views
 from wellspark.plans import store
-from wellspark.plans.features import latest_rows_of, training_frame
-from wellspark.plans.reports import fact
+from wellspark.plans.features import latest_rows_of, modelling_frame, time_series_folds
+from wellspark.plans.reports import fact, report_inputs
 from wellspark.schema import WELL_KEY
 from wellspark.session import shared_dir
-from wellspark.sources.tables import table_path
-
-
-def _inputs(source_dir: str) -> list[str]:
-    return [table_path(source_dir, "well_reports"), table_path(source_dir, "company_aliases")]
-
-
-def modelling_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The modelling frame, written once per input state (it feeds several fits)."""
-    return store.materialized(spark, "modelling_frame", _inputs(source_dir),
-                              lambda: training_frame(fact(spark, source_dir)))
-
-
-def folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store.materialized(spark, "folds", _inputs(source_dir),
-                              lambda: series.time_series_folds(modelling_rows(spark, source_dir)))
 
 
 def _categories(frame: DataFrame) -> list[str]:
@@ -46,13 +30,13 @@ def _categories(frame: DataFrame) -> list[str]:
 
 
 def _numbered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.join_months(modelling_rows(spark, source_dir),
-                              folds(spark, source_dir).select(*WELL_KEY, "fecha", "idx", "fold_prueba"))
+    return series.join_months(modelling_frame(spark, source_dir),
+                              time_series_folds(spark, source_dir).select(*WELL_KEY, "fecha", "idx", "fold_prueba"))
 
 
 def validation(spark: SparkSession, source_dir: str, trees: int = forecast.CV_TREES) -> tuple[DataFrame, DataFrame]:
     """(out-of-fold predictions, fold metrics), written once per input state and tree count."""
-    inputs, tag = _inputs(source_dir), forecast.settings_tag(trees)
+    inputs, tag = report_inputs(source_dir), forecast.settings_tag(trees)
     keyed = _numbered_rows(spark, source_dir)
     grown = store.materialized(spark, f"fold_models-{tag}", inputs,
                                lambda: forecast.fit_folds(keyed, _categories(keyed), trees))
@@ -64,10 +48,10 @@ def validation(spark: SparkSession, source_dir: str, trees: int = forecast.CV_TR
 def saved_model(spark: SparkSession, source_dir: str, trees: int = forecast.FINAL_TREES) -> forecast.Model:
     """Load the final model, fitting it on all modelling rows and saving it first if needed."""
     def build() -> DataFrame:
-        frame = modelling_rows(spark, source_dir)
+        frame = modelling_frame(spark, source_dir)
         return forecast.fit(frame, _categories(frame), trees)
 
-    return forecast.load(store.materialized(spark, f"final_model-{forecast.settings_tag(trees)}", _inputs(source_dir), build))
+    return forecast.load(store.materialized(spark, f"final_model-{forecast.settings_tag(trees)}", report_inputs(source_dir), build))
 
 
 def train_decline_forecast(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV_TREES,
@@ -100,8 +84,8 @@ def forecast_feature_importance(spark: SparkSession, source_dir: str,
 
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact fold metrics of the naive forecast (previous month's value)."""
-    frame = modelling_rows(spark, source_dir)
-    keyed = series.join_months(frame, folds(spark, source_dir).select(*WELL_KEY, "fecha", "fold_prueba"))
+    frame = modelling_frame(spark, source_dir)
+    keyed = series.join_months(frame, time_series_folds(spark, source_dir).select(*WELL_KEY, "fecha", "fold_prueba"))
     return forecast.regression_metrics(keyed.where(F.col("fold_prueba").isNotNull()), "target_lag_1")
 
 
@@ -148,7 +132,7 @@ def well_forecast_series(spark: SparkSession, source_dir: str, final_trees: int
 
 def decline_curves_top_wells(spark: SparkSession, source_dir: str, cv_trees: int = forecast.CV_TREES,
                              n_wells: int = 10, months: int = 12) -> DataFrame:
-    frame = modelling_rows(spark, source_dir)
+    frame = modelling_frame(spark, source_dir)
     oof, _ = validation(spark, source_dir, cv_trees)
     top = series.top_wells_by_target(frame.withColumn("in_window", F.lit(True)), n=n_wells)
     rows = series.restrict_to_wells(frame, top).select(*WELL_KEY, "fecha", "target")
@@ -165,7 +149,7 @@ def dashboard_frames(spark: SparkSession, source_dir: str, price: float = rules.
                      ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Inventory scored with the saved model plus the headline KPIs, from one scoring of the wells."""
     f = fact(spark, source_dir)
-    scored = store.materialized(spark, f"scored_latest-{forecast.settings_tag(final_trees)}", _inputs(source_dir),
+    scored = store.materialized(spark, f"scored_latest-{forecast.settings_tag(final_trees)}", report_inputs(source_dir),
                                 lambda: scored_latest(spark, source_dir, final_trees))
     inv = inventory.well_inventory(inventory.inventory_base(f), scored, price, opex)
     kpis = {

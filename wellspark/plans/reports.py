@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wellspark.operators import executive, prepare, quality, star, views
 from wellspark.plans import store
+from wellspark.schema import FACT_YEAR
 from wellspark.session import shared_dir
 from wellspark.sources.tables import read_aliases, read_reports, table_path
 
@@ -47,12 +48,13 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural-key monthly production fact as the load leaves it.  The files' sums are written first.
 
     Written once per input state to the shared folder and read back, so every
-    report over the same input reuses it.
+    report over the same input reuses it.  Each year (``schema.FACT_YEAR``) is a partition.
     """
-    return store.materialized(
-        spark, "fact_natural", report_inputs(source_dir),
-        lambda: star.resolve_sums(star.loadable(file_sums(spark, source_dir))).drop("file_year"),
-    )
+    def build() -> DataFrame:
+        rows = star.resolve_sums(star.loadable(file_sums(spark, source_dir))).drop("file_year")
+        return rows.withColumn(FACT_YEAR, F.year("fecha")).hint("rebalance", FACT_YEAR)
+
+    return store.materialized(spark, "fact_by_year", report_inputs(source_dir), build, partition_by=[FACT_YEAR])
 
 
 def basin_yearly_oil_per_well(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +153,8 @@ def latest_month_oil(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_month_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return executive.latest_month_uptime(views.company_field_monthly_uptime(fact(spark, source_dir)))
+    return executive.latest_month_uptime(
+        views.company_field_monthly_uptime(executive.latest_month(views.in_window(fact(spark, source_dir)))))
 
 
 def company_uptime_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:

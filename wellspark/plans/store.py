@@ -16,11 +16,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.session import shared_dir
 
 # Bumped whenever the layout or meaning of a written intermediate changes.
-FORMAT_VERSION = "2"
+FORMAT_VERSION = "3"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -31,21 +32,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of every file under ``paths`` with its size and modification time."""
+    """Hash of every file under ``paths`` with its size and modification time; Spark lists them and reads no content."""
     h = hashlib.sha1(FORMAT_VERSION.encode())
     for path in sorted(paths):
-        fs, p = _hadoop_fs(spark, path)
         h.update(path.encode())
-        if not fs.exists(p):
+        if not exists(spark, path):
             h.update(b"<missing>")
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        # The order of the files doesn't matter.
+        found = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+            F.count("file"), F.bit_xor("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+        h.update(repr(tuple(map(str, found))).encode())
     return h.hexdigest()[:16]
 
 

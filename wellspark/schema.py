@@ -46,6 +46,9 @@ MAX_FILE_YEAR = 2026
 WINDOW_START = "2015-01-01"
 WINDOW_END = "2027-01-01"
 
+# Partition column of the written fact: the year of ``fecha``.
+FACT_YEAR = "fecha_anio"
+
 MEASURE_TYPE = T.DecimalType(18, 4)
 DEPTH_TYPE = T.DecimalType(12, 2)
 # Exact type used to parse measure text before summing (rounded to MEASURE_TYPE after the sum).
