@@ -60,7 +60,7 @@ def train_decline_forecast(spark: SparkSession, source_dir: str, cv_trees: int =
 
     The final fit does not depend on the validation, so both run at the same time.
     """
-    folds(spark, source_dir)  # writes the rows that both read
+    time_series_folds(spark, source_dir)  # writes the rows that both read
     with ThreadPoolExecutor(max_workers=2) as pool:
         final = pool.submit(saved_model, spark, source_dir, final_trees)
         _, metrics = validation(spark, source_dir, cv_trees)
