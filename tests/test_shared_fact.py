@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from wellspark.operators import quality
+from wellspark.operators import prepare, quality, star
 from wellspark.plans import reports
-from wellspark.schema import RAW_COLUMNS, RAW_SCHEMA
+from wellspark.schema import GRAIN, MEASURES, RAW_COLUMNS, RAW_SCHEMA
 
 
 def line(year, oil, pozo="P1", month="1", file_year=None):
@@ -20,6 +20,7 @@ LINES = [
     line(2020, "9", file_year=2013),  # before the load window
     line(2021, "2.5", pozo="P2"), line(2021, "-1", pozo="P3"), line(None, "3", pozo="P4", file_year=2021),
 ]
+TOO_LARGE = line(2022, "123456789012345678", file_year=2020)
 
 
 def exchanges(df) -> int:
@@ -41,11 +42,24 @@ def folder(spark, aliases, tmp_path):
     return write
 
 
-def test_screening_shuffles_the_lines_once(spark, aliases):
+def test_sums_and_screening_shuffle_the_lines_once(spark, aliases):
     raw = spark.createDataFrame(LINES, RAW_SCHEMA)
+    assert exchanges(star.ranked_sums(prepare.prepare_lines(raw, aliases.limit(0)), 3)) == 1
     assert exchanges(quality.screen(raw, aliases.limit(0), 3)) == 1
 
 
+@pytest.mark.parametrize("extra", [[], [TOO_LARGE]])
+def test_the_fact_keeps_the_oldest_file_that_fits(spark, aliases, folder, extra):
+    source = folder(LINES + extra)
+    fact = reports.fact(spark, source)
+    lines = prepare.prepare_lines(spark.createDataFrame(LINES + extra, RAW_SCHEMA), aliases)
+    columns = [*GRAIN, *MEASURES]
+    assert sorted(map(repr, fact.select(columns).collect())) == sorted(
+        map(repr, star.resolve_fact(lines).select(columns).collect()))
+    oil = {r["nombre_pozo"]: str(r["prod_pet"]) for r in fact.collect()}
+    assert oil == {"P1": "7.0000" if extra else "2.0001", "P2": "2.5000", "P3": "-1.0000"}
+
+
 def test_accepted_and_rejected_lines_are_all_lines(spark, folder):
     bad = reports.quarantine_bad_reports(spark, folder(LINES))
     assert sorted((r["pozo"], r["motivos"]) for r in bad.collect()) == [
