@@ -72,3 +72,25 @@ def test_rollup_levels_add_up_and_count_shared_wells_once(spark):
     assert got["total", None, None, None] == (6, 1)
     assert got["yacimiento", "B1", "Y2", None] == (-4, 1) and got["yacimiento", "B2", "Y2", None] == (0, 0)
     assert got["empresa", None, None, "E2"] == (-4, 1)
+
+
+def test_rollup_counts_wells_of_several_places_and_companies(spark):
+    rows = [((2020, 1 + i % 2, 1 + i % 3), f"E{i * 5 % 4}", f"B{i * 7 % 3}", f"Y{i * 11 % 5}", f"P{i % 9}",
+             None if i % 2 else "5", str(i % 3), "0", "0", "0", "0") for i in range(200)]
+    fact = _fact(spark, rows)
+    rollup = views.monthly_production_rollup(fact)
+    got = {(r["mes"], r["nivel"], r["cuenca"], r["yacimiento"], r["nombre_empresa"]): r["pozos_activos"]
+           for r in rollup.collect()}
+    want = {}
+    for (_, month, _), company, basin, field, well, depth, oil, *_ in rows:
+        for key in [("total", None, None, None), ("cuenca", basin, None, None), ("provincia", basin, None, None),
+                    ("yacimiento", basin, field, None), ("empresa", None, None, company)]:
+            want.setdefault((month, *key), set()).update([(well, depth)] if oil != "0" else [])
+    assert got == {key: len(wells) for key, wells in want.items()}
+
+
+def test_rollup_does_not_repeat_wells_for_each_level(spark):
+    fact = _fact(spark, [((2020, 1, 1), "E1", "B1", "Y1", "P1", None, "10", "0", "0", "0", "5")])
+    plan = views.monthly_production_rollup(fact)._jdf.queryExecution().executedPlan().toString()
+    levels, wells = plan.split("Union", 1)
+    assert "Expand" in levels and "nombre_pozo" in wells and "Expand" not in wells
