@@ -69,3 +69,4 @@ def test_accepted_and_rejected_lines_are_all_lines(spark, folder):
     assert good.columns == RAW_COLUMNS
     both = good.unionByName(bad.drop("motivos")).collect()
     assert sorted(map(repr, map(tuple, both))) == sorted(map(repr, LINES))
+    assert RAW_SCHEMA.names == RAW_COLUMNS  # screening again meets the same columns
