@@ -70,3 +70,19 @@ def test_accepted_and_rejected_lines_are_all_lines(spark, folder):
     both = good.unionByName(bad.drop("motivos")).collect()
     assert sorted(map(repr, map(tuple, both))) == sorted(map(repr, LINES))
     assert RAW_SCHEMA.names == RAW_COLUMNS  # screening again meets the same columns
+
+
+def test_packed_lines_hold_the_same_numbers(spark, aliases):
+    texts = ["1.5", "-2", "+3.", ".5", "12,5", None, "", " 7.25 ", "1e3", "5d", "NaN", "1;2", "1.2.3", "0.00005",
+             "9999999999.9999", "99999999999.5", "1234567890123456", "1" * 40]
+    rows = [tuple({"source_file": f"f-2020-{i}.csv", "anio": "2020", "mes": "1", "pozo": "P", "prod_pet": a,
+                   "profundidad": b}.get(c) for c in RAW_COLUMNS)
+            for i, (a, b) in enumerate([(t, "10.005") for t in texts] + [("1", t) for t in texts])]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+
+    def sums(lines):
+        return sorted(map(repr, star.batch_sums(lines).collect()))
+
+    packed = prepare.prepare_packed_lines(raw, aliases)
+    assert packed.where(packed["long"].isNull()).count() == 8
+    assert sums(packed) == sums(prepare.prepare_lines(raw, aliases))
