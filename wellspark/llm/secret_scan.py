@@ -6,7 +6,7 @@ against evenly drawn characters of its encoding; shorter ones are too short for
 three p-values, corrected for their number, is its score; ordinary words score near 0.
 
 How high a score must be depends on encoding and length, as short words pass for random more often.  The yardstick
-is the corpus's own text, joined to strings of every length and put to the same tests.  Spark counts the scores of
+is all of the corpus's own text, cut into strings of every length and put to the same tests.  Spark counts the scores of
 both, and the threshold is the lowest one at which the expected share of false finds stays below the limit.
 """
 
@@ -35,7 +35,6 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 ENCODINGS = ("0123456789ABCDEF", BASE32, BASE64[:52], BASE64)
 SCORES = 50  #: steps in which scores are counted
 LENGTHS = range(16, 84, 4)  #: shortest length of each class; all from 80 on are one class
-STRINGS = 200  #: of ordinary text, for each encoding and length, from a slice of documents
 
 
 def length_class(n: int) -> int:
@@ -106,14 +105,16 @@ def steps(scores: np.ndarray) -> np.ndarray:
 def usual_scores(text: str) -> list[dict[str, int]]:
     """How often strings of ordinary ``text`` get each score, for every encoding and length.
 
-    The strings lie evenly over the whole text and don't overlap.  Words are joined by dashes, as in file names.
+    For each encoding the whole text is cut into strings, one of every length in turn, so all of it counts once.  Words
+    are joined by dashes, as in file names.
     """
     joined, found = text.replace(" ", "-"), []
     for code, alphabet in enumerate(ENCODINGS):
-        drawn = places(joined, code)
+        drawn, first = places(joined, code), 0
         for n in LENGTHS:
-            if len(drawn) >= n:
-                starts = np.linspace(0, len(drawn) - n, min(STRINGS, len(drawn) // n)).astype(int)
+            starts = np.arange(first, len(drawn) - n + 1, sum(LENGTHS))
+            first += n
+            if len(starts):
                 scores = steps(randomness(drawn[starts[:, None] + np.arange(n)], len(alphabet)))
                 found += [{"code": code, "length": length_class(n), "score": int(x), "n": int(k)}
                           for x, k in zip(*np.unique(scores, return_counts=True))]
@@ -128,7 +129,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """doc_id, known spans and the scored other runs of each document, and here and there scores of ordinary text."""
+    """doc_id, known spans and the scored other runs of each document, and with the first of each slice the scores of its ordinary text."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
