@@ -86,3 +86,14 @@ def test_packed_lines_hold_the_same_numbers(spark, aliases):
     packed = prepare.prepare_packed_lines(raw, aliases)
     assert packed.where(packed["long"].isNull()).count() == 8
     assert sums(packed) == sums(prepare.prepare_lines(raw, aliases))
+
+
+def test_lines_of_one_month_are_summed_as_whole_numbers(spark, aliases):
+    texts = {"short": ["0.1", "0.2", "-0.3"], "mixed": ["1.00005", "2.5", "-0.5"], "half": ["1000000000", "-0.00005"],
+             "cancelling": ["1" + "0" * 20, "-1" + "0" * 20, "7"]}
+    rows = [tuple({"source_file": "f-2020-1.csv", "anio": "2020", "mes": "1", "pozo": well, "prod_pet": text}.get(c)
+                  for c in RAW_COLUMNS) for well, values in texts.items() for text in values]
+    packed = prepare.prepare_packed_lines(spark.createDataFrame(rows, RAW_SCHEMA), aliases)
+    assert {packed.schema[m].dataType.simpleString() for m in MEASURES} == {"bigint"}
+    sums = {r["nombre_pozo"]: str(r["prod_pet"]) for r in star.batch_sums(packed).collect()}
+    assert sums == {"short": "0.0000", "mixed": "3.0001", "half": "1000000000.0000", "cancelling": "7.0000"}
